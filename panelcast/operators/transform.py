@@ -22,10 +22,10 @@ def fill_grid_gaps(
     without a join back. Inserted rows carry null ``values`` and ``present`` false.
     """
     w = Window.partitionBy(*keys).orderBy(period)
-    nxt = F.lead(F.col(period)).over(w)
-    stop = F.coalesce(F.add_months(nxt, -step_months), F.col(period))
+    d = df.withColumn("_next", F.lead(F.col(period)).over(w))
+    stop = F.coalesce(F.add_months(F.col("_next"), -step_months), F.col(period))
     step = F.expr(f"INTERVAL {step_months} MONTH")
-    g = df.withColumn("_grid", F.explode(F.sequence(F.col(period), stop, step)))
+    g = d.withColumn("_grid", F.explode(F.sequence(F.col(period), stop, step)))
     present = F.col("_grid") == F.col(period)
     out = g.select(
         *keys,

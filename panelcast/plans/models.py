@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.calendar import months_between_starts, months_to_complete
-from panelcast.functions.linalg import dot
+from panelcast.functions.calendar import (
+    month_in_quarter,
+    month_index,
+    month_sequence,
+    months_to_complete,
+    quarter_sequence,
+    quarter_start,
+)
+from panelcast.functions.linalg import dot, solve_gram
+from panelcast.operators.bridge import SPREAD_CODES, bridge_design, bridge_forecast, differenced
 from panelcast.operators.clean import current_values, monthly_values, select_series, valid_observations
 from panelcast.operators.frequency import quarterly_aggregate
-from panelcast.operators.linear import MAX_AR_LAG, ar_aic, ar_design, fit_ar, fit_ols, iterate_ar
+from panelcast.operators.linear import ar_aic, ar_design, ar_edge_fill, fit_ols
 from panelcast.operators.targets import target_growth
 from panelcast.operators.transform import fill_grid_gaps
+from panelcast.operators.vintage import origin_bounds
+from panelcast.plans.calendar import recession_months
 from panelcast.plans.common import Panel
+from panelcast.plans.vintage import archive_origins
 
 # Indicators of the per-entity quarterly regression, in regressor order.
 OLS_INDICATORS = ("INPR", "JOBS", "UNRT", "CAPU")
@@ -55,36 +66,6 @@ def ar_lag_select(spark: SparkSession, root: str) -> DataFrame:
     return ar_aic(d, ["entity_id", "series_id"])
 
 
-def ar_edge_fill(monthly: DataFrame, min_values: int = 10) -> DataFrame:
-    """Fill each indicator's trailing months by iterated AR forecasts up to its entity's end month.
-
-    ``monthly`` holds entity_id, series_id, month, value, ar_lag. The order is the
-    catalog lag, or the Akaike choice when the catalog has none. The end month is the
-    entity's latest monthly month completed to its quarter plus one quarter.
-    Returns entity_id, series_id, month, filled, ar_lag.
-    """
-    keys = ["entity_id", "series_id"]
-    base = monthly.select("entity_id", "series_id", "month", "value", "ar_lag")
-    d = ar_design(base, keys, "month").filter(F.col("n_values") >= min_values)
-    chosen = ar_aic(d.filter(F.col("ar_lag").isNull()), keys, min_values).select(*keys, F.col("chosen_lag").alias("aic_lag"))
-    d = d.join(chosen, keys, "left").withColumn("p", F.coalesce(F.col("ar_lag"), F.col("aic_lag")).cast("int"))
-    coef = fit_ar(d, keys, "p")
-    ends = base.groupBy("entity_id").agg(F.max("month").alias("mx")).select(
-        "entity_id", F.add_months(F.col("mx"), months_to_complete(F.col("mx"))).alias("end_month")
-    )
-    last = d.filter(F.col("pos") == F.col("n_values")).select(
-        *keys, "p", F.col("month").alias("last_month"),
-        F.array(F.col("value"), *[F.coalesce(F.col(f"l{k}"), F.lit(0.0)) for k in range(1, MAX_AR_LAG)]).alias("recent"),
-    )
-    j = last.join(coef.select(*keys, "p", "coef"), [*keys, "p"]).join(ends, "entity_id")
-    j = j.withColumn("h", months_between_starts(F.col("end_month"), F.col("last_month"))).filter(F.col("h") > 0)
-    j = j.withColumn("path", iterate_ar(F.col("coef"), F.col("recent"), F.col("h")))
-    e = j.select(*keys, "p", "last_month", F.posexplode("path").alias("i", "filled"))
-    return e.select(
-        *keys, F.add_months(F.col("last_month"), F.col("i") + 1).alias("month"), "filled", F.col("p").alias("ar_lag")
-    )
-
-
 def ar_fill_ragged_edge(spark: SparkSession, root: str) -> DataFrame:
     """Trailing months of every monthly indicator filled by iterated AR forecasts."""
     return ar_edge_fill(indicator_monthly(Panel(spark, root)))
@@ -118,3 +99,112 @@ def ar_direct_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Direct AR benchmark (constant, growth lags 2 and 3) forecasting each entity's last two quarters."""
     p = Panel(spark, root)
     return ar_direct(target_growth(p.observations, p.catalog))
+
+
+def bridge_inputs(p: Panel) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Monthly indicators (with rule, lag and difference order), target growth, recession months."""
+    monthly = indicator_monthly(p, extra=("rule", "ar_lag", "diff_order"))
+    growth = target_growth(p.observations, p.catalog)
+    return monthly, growth, recession_months(p.events)
+
+
+def adl_bridge_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge regression forecasts of each entity's open quarters (up to four, recursively)."""
+    monthly, growth, rec = bridge_inputs(Panel(spark, root))
+    return bridge_forecast(bridge_design(monthly, growth, rec))
+
+
+def bridge_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly wide table as the bridge model reads it.
+
+    Per entity and month (from its first month to the edge end month, so trailing
+    empty months exist): target level and growth on the first month of the quarter,
+    growth lags 1..4 quarters (3-month shifts), every monthly indicator differenced by
+    its catalog order with its one-month lag, the credit spread with lags 1..4, and
+    the recession dummy.
+    """
+    p = Panel(spark, root)
+    monthly = indicator_monthly(p, extra=("rule", "ar_lag", "diff_order"))
+    names = [r["series_id"] for r in select_series(p.catalog, frequencies=("M",), target=False).orderBy("series_id").collect()]
+    d = differenced(monthly.select("entity_id", "series_id", "month", "value", "rule", "diff_order"))
+    wide = d.groupBy("entity_id", "month").pivot("series_id", names).agg(F.first("value"))
+    raw = monthly.filter(F.col("series_id").isin(list(SPREAD_CODES))).groupBy("entity_id", "month").agg(
+        (F.max(F.when(F.col("series_id") == SPREAD_CODES[0], F.col("value")))
+         - F.max(F.when(F.col("series_id") == SPREAD_CODES[1], F.col("value")))).alias("spread")
+    )
+    b = monthly.groupBy("entity_id").agg(F.min("month").alias("m0"), F.max("month").alias("mx"))
+    spine = b.select(
+        "entity_id", F.explode(month_sequence(F.col("m0"), F.add_months(F.col("mx"), months_to_complete(F.col("mx"))))).alias("month")
+    )
+    g = target_growth(p.observations, p.catalog).select("entity_id", F.col("quarter").alias("month"), "level", "growth")
+    rec = recession_months(p.events).withColumn("dummy", F.lit(1.0))
+    j = (
+        spine.join(wide, ["entity_id", "month"], "left")
+        .join(raw, ["entity_id", "month"], "left")
+        .join(g, ["entity_id", "month"], "left")
+        .join(F.broadcast(rec), "month", "left")
+    )
+    w = Window.partitionBy("entity_id").orderBy("month")
+    return j.select(
+        "entity_id", "month", "level", "growth",
+        *[F.lag("growth", 3 * k).over(w).alias(f"growth_lag{k}") for k in range(1, 5)],
+        *[F.col(n) for n in names],
+        *[F.lag(n, 1).over(w).alias(f"{n}_lag1") for n in names],
+        "spread",
+        *[F.lag("spread", k).over(w).alias(f"spread_lag{k}") for k in range(1, 5)],
+        F.coalesce(F.col("dummy"), F.lit(0.0)).alias("dummy"),
+    )
+
+
+def rolling_origin_ar(spark: SparkSession, root: str, window_months: int = 210) -> DataFrame:
+    """Direct AR benchmark refitted at every quarter-end origin over its rolling window.
+
+    At origin o (third month of quarter Q) the window holds the quarters whose
+    months lie in [o - window + 1, o]; the fit uses the window quarters before Q whose
+    lags 2 and 3 also lie in the window, i.e. the data as sliced then. The Gram sums
+    of every origin come from one framed window over the quarter index (a running
+    sum per entity), not from pairing origins with rows, so the cost is one sort per
+    entity whatever the number of origins. Forecasts: h1 for Q, h2 for Q + 1.
+    """
+    p = Panel(spark, root)
+    g = target_growth(p.observations, p.catalog).select("entity_id", "quarter", "growth")
+    origins = archive_origins(p).filter(month_in_quarter(F.col("origin")) == 3)
+    b = F.broadcast(origin_bounds(origins))
+    span = g.groupBy("entity_id").agg(F.min("quarter").alias("q0"), F.max("quarter").alias("q1")).withColumn("_one", F.lit(1))
+    span = span.join(b, "_one")
+    spine = span.select(
+        "entity_id",
+        F.explode(quarter_sequence(F.col("q0"), F.greatest(F.col("q1"), F.add_months(quarter_start(F.col("o_max")), 3)))).alias("quarter"),
+    )
+    s = spine.join(g, ["entity_id", "quarter"], "left").withColumn("qi", (month_index(F.col("quarter")) / 3).cast("int"))
+    w = Window.partitionBy("entity_id").orderBy("qi")
+    s = s.select("*", *[F.lag("growth", k).over(w).alias(f"g{k}") for k in (1, 2, 3)])
+    ok = F.col("growth").isNotNull() & F.col("g2").isNotNull() & F.col("g3").isNotNull()
+    xs = [F.lit(1.0), F.col("g2"), F.col("g3")]
+    k = len(xs)
+    n_q = window_months // 3
+    frame = w.rangeBetween(-(n_q - 4), -1)
+    gram = [F.sum(F.when(ok, xs[i] * xs[j])).over(frame) for i in range(k) for j in range(k)]
+    rhs = [F.sum(F.when(ok, xs[i] * F.col("growth"))).over(frame) for i in range(k)]
+    s = s.select(
+        "entity_id", "quarter", "g1", "g2", "g3",
+        F.array(*gram).alias("gram"), F.array(*rhs).alias("rhs"), F.count(F.when(ok, 1)).over(frame).alias("n_fit"),
+    )
+    at = s.join(origins.withColumn("quarter", quarter_start(F.col("origin"))), "quarter")
+    at = at.filter(F.col("n_fit") >= 3).withColumn("coef", solve_gram("gram", "rhs"))
+    fc = at.select(
+        "entity_id", "origin", "n_fit",
+        F.explode(
+            F.array(
+                F.struct(F.lit("h1").alias("label"), F.col("quarter").alias("target_quarter"),
+                         dot(F.col("coef"), [F.lit(1.0), F.col("g2"), F.col("g3")]).alias("forecast")),
+                F.struct(F.lit("h2").alias("label"), F.add_months(F.col("quarter"), 3).alias("target_quarter"),
+                         dot(F.col("coef"), [F.lit(1.0), F.col("g1"), F.col("g2")]).alias("forecast")),
+            )
+        ).alias("f"),
+    )
+    out = fc.select("entity_id", "origin", "f.label", "f.target_quarter", "f.forecast", "n_fit")
+    act = g.filter(F.col("growth").isNotNull()).select("entity_id", F.col("quarter").alias("target_quarter"), F.col("growth").alias("actual"))
+    return out.join(act, ["entity_id", "target_quarter"], "left").select(
+        "entity_id", "origin", "label", "target_quarter", "forecast", "actual", (F.col("forecast") - F.col("actual")).alias("error"), "n_fit"
+    )

@@ -151,3 +151,33 @@ def test_ols_quarterly(spark, dataset):
             assert got.loc[(e, name), "coef"] == pytest.approx(coef, rel=1e-5, abs=1e-7)
         seen += 1
     assert seen == got.index.get_level_values(0).nunique()
+
+
+def test_rolling_origin_ar_matches_window_slices(spark):
+    root = data_dir("sf0.01")
+    got = models.rolling_origin_ar(spark, root).toPandas()
+    got["origin"] = pd.to_datetime(got["origin"])
+    got = got.set_index(["entity_id", "origin", "label"])
+    g = growth_frame(root)
+    checked = 0
+    for (e, origin), _ in list(got.groupby(level=[0, 1]))[::7]:
+        q = origin - pd.DateOffset(months=2)
+        grp = g[g.entity_id == e].set_index("quarter")["growth"]
+        quarters = pd.date_range(q - pd.DateOffset(months=3 * 69), q + pd.DateOffset(months=3), freq="QS")
+        s = grp.reindex(quarters).to_numpy(dtype=float)
+        x2 = np.r_[np.nan, np.nan, s[:-2]]
+        x3 = np.r_[np.nan, np.nan, np.nan, s[:-3]]
+        fit = np.arange(len(s)) < len(s) - 2
+        ok = fit & ~np.isnan(s) & ~np.isnan(x2) & ~np.isnan(x3)
+        b = lstsq(np.column_stack([np.ones(ok.sum()), x2[ok], x3[ok]]), s[ok])
+        i1, i2 = len(s) - 2, len(s) - 1
+        for label, i in (("h1", i1), ("h2", i2)):
+            want = b[0] + b[1] * x2[i] + b[2] * x3[i]
+            val = got.loc[(e, origin, label), "forecast"]
+            if np.isnan(want):
+                assert pd.isna(val)
+            else:
+                assert val == pytest.approx(want, rel=1e-6, abs=1e-8)
+                checked += 1
+        assert got.loc[(e, origin, "h1"), "n_fit"] == ok.sum()
+    assert checked > 10

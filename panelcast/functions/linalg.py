@@ -98,3 +98,31 @@ def dot(coef: Column, xs: Sequence[Column]) -> Column:
     for t in terms[1:]:
         total = total + t
     return total
+
+
+@pandas_udf(T.DoubleType())
+def t_stat_gram(gram: pd.Series, rhs: pd.Series, yy: pd.Series, n: pd.Series, index: pd.Series) -> pd.Series:
+    """t statistic of coefficient ``index`` (0-based) from Gram sums, y'y and n.
+
+    rss = y'y - b'X'y for the least-squares b; the standard error uses
+    rss / (n - rank) and the pseudo-inverse of X'X. Null when undefined.
+    """
+    out = []
+    for g, r, s, m, i in zip(gram, rhs, yy, n, index):
+        if g is None or r is None or s is None:
+            out.append(None)
+            continue
+        r = np.asarray(r, dtype="float64")
+        k = r.shape[0]
+        gm = np.asarray(g, dtype="float64").reshape(k, k)
+        b = solve_min_norm(gm.ravel(), r)
+        rank = int(np.linalg.matrix_rank(gm))
+        dof = int(m) - rank
+        rss = float(s) - float(b @ r)
+        if dof <= 0 or rss <= 0:
+            out.append(None)
+            continue
+        inv = np.linalg.pinv(gm)
+        var = rss / dof * inv[int(i), int(i)]
+        out.append(float(b[int(i)] / np.sqrt(var)) if var > 0 else None)
+    return pd.Series(out, index=gram.index, dtype="float64")

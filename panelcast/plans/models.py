@@ -169,12 +169,12 @@ def rolling_origin_ar(spark: SparkSession, root: str, window_months: int = 210)
     p = Panel(spark, root)
     g = target_growth(p.observations, p.catalog).select("entity_id", "quarter", "growth")
     origins = archive_origins(p).filter(month_in_quarter(F.col("origin")) == 3)
-    b = F.broadcast(origin_bounds(origins))
-    span = g.groupBy("entity_id").agg(F.min("quarter").alias("q0"), F.max("quarter").alias("q1")).withColumn("_one", F.lit(1))
-    span = span.join(b, "_one")
+    _, o_max = origin_bounds(origins)
+    span = g.groupBy("entity_id").agg(F.min("quarter").alias("q0"), F.max("quarter").alias("q1"))
+    last_needed = F.add_months(quarter_start(F.lit(o_max).cast("date")), 3)
     spine = span.select(
         "entity_id",
-        F.explode(quarter_sequence(F.col("q0"), F.greatest(F.col("q1"), F.add_months(quarter_start(F.col("o_max")), 3)))).alias("quarter"),
+        F.explode(quarter_sequence(F.col("q0"), F.greatest(F.col("q1"), last_needed))).alias("quarter"),
     )
     s = spine.join(g, ["entity_id", "quarter"], "left").withColumn("qi", (month_index(F.col("quarter")) / 3).cast("int"))
     w = Window.partitionBy("entity_id").orderBy("qi")

@@ -169,8 +169,8 @@ def entity_panel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per entity: tracked span, series present, latest target quarter, complete-month share.
 
     A month is complete when every monthly catalog series has a valid value dated in
-    it. The number of monthly catalog series is a one-row aggregate joined on a
-    constant key.
+    it. The number of monthly catalog series is counted once on the catalog (a small
+    fixed dimension) and enters the plan as a literal.
     """
     p = Panel(spark, root)
     cat = p.catalog
@@ -192,12 +192,9 @@ def entity_panel_summary(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("entity_id", "month")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    need = select_series(cat, frequencies=("M",)).agg(F.count(F.lit(1)).alias("need")).withColumn("one", F.lit(1))
-    complete = (
-        per_month.withColumn("one", F.lit(1))
-        .join(F.broadcast(need), "one")
-        .groupBy("entity_id")
-        .agg(F.count(F.when(F.col("k") >= F.col("need"), 1)).alias("complete_months"))
+    need = select_series(cat, frequencies=("M",)).count()
+    complete = per_month.groupBy("entity_id").agg(
+        F.count(F.when(F.col("k") >= F.lit(need), 1)).alias("complete_months")
     )
     ent = p.entities.select("entity_id", F.trim(F.col("name")).alias("name"))
     out = ent.join(span, "entity_id", "left").join(n_series, "entity_id", "left").join(complete, "entity_id", "left")

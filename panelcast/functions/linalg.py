@@ -91,6 +91,47 @@ def solve_gram(gram: pd.Series, rhs: pd.Series) -> pd.Series:
     return pd.Series(out, index=gram.index, dtype=object)
 
 
+def coef_variances(gram: np.ndarray, sigma2: float) -> np.ndarray | None:
+    """Diagonal of sigma2 * (X'X)^-1, or None when the design is rank deficient.
+
+    The inverse comes from the column-scaled Gram matrix (the same scaling and rank
+    rule as the solve), so a regressor measured in large units does not pass for a
+    rank loss. A coefficient that the data do not identify has no standard error.
+    """
+    k = int(round(np.sqrt(gram.size)))
+    g = gram.reshape(k, k)
+    d = np.sqrt(np.clip(np.diag(g), 0.0, None))
+    if np.any(d == 0):
+        return None
+    lam, v = np.linalg.eigh(g / np.outer(d, d))
+    if lam.min() <= max(lam.max(), 0.0) * RANK_TOL:
+        return None
+    inv_scaled = (v / lam) @ v.T
+    return sigma2 * np.diag(inv_scaled) / (d * d)
+
+
+@pandas_udf(T.ArrayType(T.DoubleType()))
+def coef_std_errors(gram: pd.Series, rss: pd.Series, n: pd.Series) -> pd.Series:
+    """Classical standard errors per row: sqrt(diag(rss / (n - k) * (X'X)^-1)).
+
+    Null when the design is rank deficient, when n <= k or when an input is missing.
+    """
+    out = []
+    for g, r, m in zip(gram, rss, n):
+        if g is None or r is None or m is None or r != r:
+            out.append(None)
+            continue
+        g = np.asarray(g, dtype="float64")
+        k = int(round(np.sqrt(g.size)))
+        dof = int(m) - k
+        if dof <= 0 or not np.all(np.isfinite(g)):
+            out.append(None)
+            continue
+        var = coef_variances(g, max(float(r), 0.0) / dof)
+        out.append(None if var is None else np.sqrt(np.clip(var, 0.0, None)).tolist())
+    return pd.Series(out, index=gram.index, dtype=object)
+
+
 def dot(coef: Column, xs: Sequence[Column]) -> Column:
     """Sum of coef[i] * x_i (null if any x_i is null)."""
     terms = [F.element_at(coef, i + 1) * x for i, x in enumerate(xs)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import months_between_starts, months_to_complete
-from panelcast.functions.linalg import dot, gram_aggs, solve_gram
+from panelcast.functions.linalg import coef_std_errors, dot, gram_aggs, solve_gram
 
 MAX_AR_LAG = 4
 
@@ -26,6 +26,45 @@ def fit_ols(rows: DataFrame, keys: Sequence[str], xs: Sequence[Column], y: Colum
     return g.select(*keys, solve_gram("gram", "rhs").alias("coef"), "n")
 
 
+def fit_ols_inference(
+    rows: DataFrame, keys: Sequence[str], xs: Sequence[Column], y: Column, min_rows: int = 1
+) -> DataFrame:
+    """Per-key least squares with classical standard errors.
+
+    Same fit as ``fit_ols`` (rows with a null regressor or target left out, no
+    intercept unless one of ``xs`` is a constant). The residual sum of squares comes
+    from a second pass over the rows with the fitted coefficients, which stays exact
+    where ``y'y - b'X'y`` would cancel. Returns keys, coef and std_err (arrays in the
+    order of ``xs``; std_err null when the design is rank deficient or n <= k), n,
+    dof = n - k, rss and yy (sum of squared targets).
+    """
+    k = len(xs)
+    names = [f"_x{i}" for i in range(k)]
+    ok = y.isNotNull()
+    for x in xs:
+        ok = ok & x.isNotNull()
+    clean = rows.filter(ok).select(*keys, *[x.alias(c) for x, c in zip(xs, names)], y.alias("_y"))
+    xc = [F.col(c) for c in names]
+    g = (
+        clean.groupBy(*keys)
+        .agg(*gram_aggs(xc, F.col("_y")), F.sum(F.col("_y") * F.col("_y")).alias("yy"))
+        .filter(F.col("n") >= min_rows)
+    )
+    fit = g.select(*keys, solve_gram("gram", "rhs").alias("coef"), "gram", "n", "yy")
+    resid = F.col("_y") - dot(F.col("coef"), xc)
+    rss = clean.join(fit.select(*keys, "coef"), list(keys)).groupBy(*keys).agg(F.sum(resid * resid).alias("rss"))
+    both = fit.join(rss, list(keys))
+    return both.select(
+        *keys,
+        "coef",
+        coef_std_errors("gram", "rss", "n").alias("std_err"),
+        "n",
+        (F.col("n") - F.lit(k)).alias("dof"),
+        "rss",
+        "yy",
+    )
+
+
 def ar_design(values: DataFrame, keys: Sequence[str], order: str, max_lag: int = MAX_AR_LAG) -> DataFrame:
     """Add position ``pos`` and lags ``l1..l{max_lag}`` by position (gaps in the data close up)."""
     w = Window.partitionBy(*keys).orderBy(order)

@@ -14,10 +14,17 @@ from panelcast.functions.calendar import (
     quarter_start,
 )
 from panelcast.functions.linalg import dot, solve_gram
-from panelcast.operators.bridge import SPREAD_CODES, bridge_design, bridge_forecast, differenced
+from panelcast.operators.bridge import (
+    SPREAD_CODES,
+    bridge_design,
+    bridge_forecast,
+    differenced,
+    regressor_names,
+    training_rows,
+)
 from panelcast.operators.clean import current_values, monthly_values, select_series, valid_observations
 from panelcast.operators.frequency import quarterly_aggregate
-from panelcast.operators.linear import ar_aic, ar_design, ar_edge_fill, fit_ols
+from panelcast.operators.linear import ar_aic, ar_design, ar_edge_fill, fit_ols, fit_ols_inference
 from panelcast.operators.targets import target_growth
 from panelcast.operators.transform import fill_grid_gaps
 from panelcast.operators.vintage import origin_bounds
@@ -114,6 +121,39 @@ def adl_bridge_forecast(spark: SparkSession, root: str) -> DataFrame:
     return bridge_forecast(bridge_design(monthly, growth, rec))
 
 
+def bridge_coefficients(spark: SparkSession, root: str, min_rows: int = 8) -> DataFrame:
+    """Per entity and regressor: the bridge equation's coefficient with its standard error.
+
+    The fit is the one behind ``adl_bridge_forecast`` (same design, same training
+    quarters, no intercept), so an analyst can see what drives each nowcast. Standard
+    errors are classical (residual variance rss / (n - k) times the diagonal of
+    (X'X)^-1) and null when the design is rank deficient; ``r2`` is uncentered, as
+    for a regression without intercept. One Gram aggregate per entity and one
+    residual pass: nothing but k(k+1)/2 + k sums per entity crosses the shuffle.
+    """
+    monthly, growth, rec = bridge_inputs(Panel(spark, root))
+    names = regressor_names()
+    fit = fit_ols_inference(
+        training_rows(bridge_design(monthly, growth, rec)), ["entity_id"], [F.col(n) for n in names], F.col("growth"),
+        min_rows=min_rows,
+    )
+    e = fit.select("*", F.posexplode("coef").alias("i", "b"))
+    se = F.element_at(F.col("std_err"), F.col("i") + 1)
+    dof = F.col("dof")
+    return e.select(
+        "entity_id",
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1).alias("regressor"),
+        (F.col("i") + 1).cast("int").alias("position"),
+        F.col("b").alias("coef"),
+        se.alias("std_err"),
+        F.when(se > 0, F.col("b") / se).alias("t_stat"),
+        F.col("n").alias("n_fit"),
+        dof.cast("long").alias("dof"),
+        F.when(dof > 0, F.sqrt(F.col("rss") / dof)).alias("sigma"),
+        F.when(F.col("yy") > 0, F.lit(1.0) - F.col("rss") / F.col("yy")).alias("r2"),
+    )
+
+
 def bridge_panel(spark: SparkSession, root: str) -> DataFrame:
     """Monthly wide table as the bridge model reads it.
 

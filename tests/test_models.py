@@ -181,3 +181,78 @@ def test_rolling_origin_ar_matches_window_slices(spark):
                 checked += 1
         assert got.loc[(e, origin, "h1"), "n_fit"] == ok.sum()
     assert checked > 10
+
+
+def ols_with_errors(x, y):
+    b = lstsq(x, y)
+    n, k = x.shape
+    rss = float(((y - x @ b) ** 2).sum())
+    se = np.sqrt(np.diag(rss / (n - k) * np.linalg.inv(x.T @ x)))
+    return b, se, rss
+
+
+def test_fit_ols_inference_small_rows(spark):
+    from pyspark.sql import functions as F
+
+    from panelcast.operators.linear import fit_ols_inference
+
+    rng = np.random.default_rng(11)
+    rows = []
+    # key 1: ordinary design; key 2: a regressor that is twice another (rank deficient);
+    # key 3: fewer rows than min_rows; nulls in a regressor and in the target are skipped.
+    for i in range(25):
+        a, c = float(rng.standard_normal()), float(rng.standard_normal())
+        rows.append((1, a, c, 1.0 + 2.0 * a - c + 0.1 * float(rng.standard_normal())))
+        rows.append((2, a, 2.0 * a, 3.0 * a + 0.1 * float(rng.standard_normal())))
+    rows += [(3, 1.0, 2.0, 3.0), (1, None, 1.0, 2.0), (1, 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, "k long, a double, c double, y double")
+    got = {
+        r["k"]: r
+        for r in fit_ols_inference(df, ["k"], [F.lit(1.0), F.col("a"), F.col("c")], F.col("y"), min_rows=5).collect()
+    }
+    assert set(got) == {1, 2}
+    k1 = np.array([(1.0, a, c, y) for kk, a, c, y in rows if kk == 1 and a is not None and y is not None])
+    b, se, rss = ols_with_errors(k1[:, :3], k1[:, 3])
+    np.testing.assert_allclose(got[1]["coef"], b, rtol=1e-8, atol=1e-10)
+    np.testing.assert_allclose(got[1]["std_err"], se, rtol=1e-6)
+    assert got[1]["n"] == 25 and got[1]["dof"] == 22
+    assert got[1]["rss"] == pytest.approx(rss, rel=1e-9)
+    assert got[2]["std_err"] is None
+    k2 = np.array([(1.0, a, c, y) for kk, a, c, y in rows if kk == 2])
+    np.testing.assert_allclose(got[2]["coef"], lstsq(k2[:, :3], k2[:, 3]), rtol=1e-6, atol=1e-9)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_bridge_coefficients_match_numpy(spark, dataset):
+    from pyspark.sql import functions as F
+
+    from panelcast.operators.bridge import bridge_design, regressor_names, training_rows
+    from panelcast.plans.common import Panel
+
+    root = data_dir(dataset)
+    names = regressor_names()
+    got = models.bridge_coefficients(spark, root).toPandas()
+    monthly, growth, rec = models.bridge_inputs(Panel(spark, root))
+    train = training_rows(bridge_design(monthly, growth, rec)).select("entity_id", "growth", *names).toPandas()
+    train = train.dropna()
+    n_checked = 0
+    for e, grp in train.groupby("entity_id"):
+        rows = got[got.entity_id == e].sort_values("position")
+        if len(grp) < 8:
+            assert rows.empty
+            continue
+        x = grp[names].to_numpy(dtype=float)
+        y = grp["growth"].to_numpy(dtype=float)
+        assert list(rows["regressor"]) == names
+        assert int(rows["n_fit"].iloc[0]) == len(grp)
+        if np.linalg.matrix_rank(x) < x.shape[1] or len(grp) <= x.shape[1]:
+            assert rows["std_err"].isna().all()
+            continue
+        b, se, rss = ols_with_errors(x, y)
+        np.testing.assert_allclose(rows["coef"].to_numpy(), b, rtol=1e-6, atol=1e-8)
+        np.testing.assert_allclose(rows["std_err"].to_numpy(), se, rtol=1e-5)
+        assert rows["sigma"].iloc[0] == pytest.approx(np.sqrt(rss / (len(y) - x.shape[1])), rel=1e-6)
+        assert rows["r2"].iloc[0] == pytest.approx(1 - rss / float((y * y).sum()), rel=1e-6)
+        n_checked += 1
+    assert set(got.entity_id) <= set(train.entity_id)
+    assert n_checked > 0

@@ -18,6 +18,7 @@ from panelcast.operators.forecasts import (
 from panelcast.operators.targets import actuals, target_levels
 from panelcast.plans.common import Panel
 from panelcast.session import run_folder
+from panelcast.sources.csv import write_csv
 
 # Model and label combinations of the wide metric row, in output order.
 WIDE_COMBINATIONS = (
@@ -88,6 +89,31 @@ def backtest_scoring(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/metrics")
 
 
+def export_metric_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the accuracy metric files as CSV with a header and return the metric table.
+
+    Pooled over entities per model and label, for the full sample and without the
+    shock window: ``rmsfe_<sample>`` (n, rmsfe), ``mae_<sample>`` (n, mae) and
+    ``distribution_<sample>`` (skewness, excess kurtosis), one folder each under
+    ``out_dir`` (a new run folder under the checkpoint root by default). The metric
+    table (models x labels x samples rows) is written once as Parquet and every CSV
+    is cut from it, so the errors are computed once.
+    """
+    out = out_dir or run_folder(spark, "export_metric_csv")
+    pooled_metrics(errors_of(Panel(spark, root))).write.mode("overwrite").parquet(f"{out}/metrics")
+    m = spark.read.parquet(f"{out}/metrics")
+    files = {
+        "rmsfe": ["n", "rmsfe"],
+        "mae": ["n", "mae"],
+        "distribution": ["skewness", "kurtosis"],
+    }
+    for sample in ("all", "ex_shock"):
+        part = m.filter(F.col("sample") == sample).orderBy("model", "label")
+        for name, cols in files.items():
+            write_csv(part.select("model", "label", *cols), f"{out}/{name}_{sample}", single_file=True)
+    return m.select("model", "label", "sample", "n", "rmsfe", "mae", "skewness", "kurtosis")
+
+
 def combined_forecast(spark: SparkSession, root: str, models=("ADL_bridge", "RF_bridge")) -> DataFrame:
     """Equal-weight mean of the two bridge models per entity, revision label and origin."""
     f = current_forecasts(Panel(spark, root).archive)

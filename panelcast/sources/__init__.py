@@ -1,5 +1,6 @@
 """Readers and writers for the panel's tables."""
 
+from panelcast.sources.csv import read_wide_csv, write_csv
 from panelcast.sources.tables import (
     CATALOG_SCHEMA,
     ENTITIES_SCHEMA,
@@ -19,5 +20,7 @@ __all__ = [
     "MODEL_PAIRS_SCHEMA",
     "OBSERVATIONS_SCHEMA",
     "read_table",
+    "read_wide_csv",
     "table_path",
+    "write_csv",
 ]

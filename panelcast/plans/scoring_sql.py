@@ -24,6 +24,9 @@ RMSFE_MAE_SQL = with_(MOMENTS, "SELECT model, label, sample, n, rmsfe, mae FROM
 
 ERROR_MOMENTS_SQL = with_(MOMENTS, "SELECT model, label, sample, n, skewness, kurtosis FROM mom")
 
+# The pooled metric table behind the exported CSV files.
+EXPORT_METRICS_SQL = with_(MOMENTS, "SELECT model, label, sample, n, rmsfe, mae, skewness, kurtosis FROM mom")
+
 BACKTEST_SCORING_SQL = with_(
     SAMPLES,
     """

@@ -15,6 +15,7 @@ from panelcast.operators.forecasts import (
     latest_forecasts,
     with_samples,
 )
+from panelcast.operators.rank import global_dense_rank
 from panelcast.operators.targets import actuals, target_levels
 from panelcast.plans.common import Panel
 from panelcast.session import run_folder
@@ -330,10 +331,9 @@ def bridge_gain_ranking(spark: SparkSession, root: str) -> DataFrame:
     g = g.filter(F.col("rmsfe_ar").isNotNull() & F.col("rmsfe_bridge").isNotNull() & (F.col("rmsfe_ar") != 0))
     g = g.withColumn("gain", 1 - F.col("rmsfe_bridge") / F.col("rmsfe_ar"))
     names = p.entities.select("entity_id", F.trim(F.col("name")).alias("name"))
-    # The ranking is one ordered pass over one row per entity.
-    w = Window.orderBy(F.col("gain").desc())
-    j = g.join(names, "entity_id", "left")
-    return j.select("entity_id", "name", "rmsfe_ar", "rmsfe_bridge", "gain", F.dense_rank().over(w).cast("int").alias("rank"))
+    # One row per entity, ranked without gathering all entities into one task.
+    j = global_dense_rank(g.join(names, "entity_id", "left"), "gain", "rank", descending=True)
+    return j.select("entity_id", "name", "rmsfe_ar", "rmsfe_bridge", "gain", "rank")
 
 
 def level_rebuild(spark: SparkSession, root: str, model: str = "ADL_bridge") -> DataFrame:

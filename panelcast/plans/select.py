@@ -43,15 +43,31 @@ def lasso_select(spark: SparkSession, root: str, exclude_newest: int = 21, itera
     g = zscore(target_growth(p.observations, p.catalog).withColumn("sid", F.lit("t")), ["entity_id"], "growth", "y")
     d = wide.join(g.select("entity_id", "quarter", "y"), ["entity_id", "quarter"]).filter(F.col("y").isNotNull())
     d = d.withColumn("_r", F.row_number().over(Window.partitionBy("entity_id").orderBy(F.col("quarter").desc())))
-    d = d.filter(F.col("_r") > exclude_newest).na.drop(subset=codes).persist()
+    d = d.filter(F.col("_r") > exclude_newest).na.drop(subset=codes)
+    rows = plug_in_lasso(d.select("y", *codes), codes, iterations)
+    return spark.createDataFrame(
+        [(c, b, i + 1) for i, (c, b) in enumerate(rows)], "series_id string, coef double, rank int"
+    )
+
+
+def plug_in_lasso(d: DataFrame, codes: list[str], iterations: int = 2) -> list[tuple[str, float]]:
+    """Non-zero LASSO coefficients of ``y`` on ``codes`` with the plug-in penalty, largest |coef| first.
+
+    lambda = 2 c sqrt(n) Phi^-1(1 - gamma / (2 p)); penalty loadings
+    psi_j = sqrt(mean(x_j^2 e^2)) start from the demeaned target and are updated from
+    the residuals. Every step is a Spark aggregate or a Spark ML fit over ``d``;
+    only the k coefficients and loadings reach the driver.
+    """
+    d = d.persist()
     n = d.count()
     if n == 0:
         d.unpersist()
-        return spark.createDataFrame([], "series_id string, coef double, rank int")
+        return []
     k = len(codes)
     lam = 2 * PENALTY_C * math.sqrt(n) * NormalDist().inv_cdf(1 - PENALTY_GAMMA / math.log(max(n, 3)) / (2 * k))
-    resid = F.col("y") - F.avg("y").over(Window.partitionBy())
-    e = d.withColumn("e", resid)
+    # Start from the demeaned target; the mean is one scalar aggregate.
+    y_mean = d.agg(F.avg("y")).first()[0]
+    e = d.withColumn("e", F.col("y") - F.lit(y_mean))
     coef = [0.0] * k
     for _ in range(max(iterations, 1)):
         psi_row = e.agg(*[F.sqrt(F.avg(F.col(c) ** 2 * F.col("e") ** 2)).alias(c) for c in codes]).first()
@@ -70,7 +86,7 @@ def lasso_select(spark: SparkSession, root: str, exclude_newest: int = 21, itera
     d.unpersist()
     rows = [(c, float(b)) for c, b in zip(codes, coef) if abs(b) > 0]
     rows.sort(key=lambda r: -abs(r[1]))
-    return spark.createDataFrame([(c, b, i + 1) for i, (c, b) in enumerate(rows)], "series_id string, coef double, rank int")
+    return rows
 
 
 def adf_critical_5pct(n: F.Column) -> F.Column:

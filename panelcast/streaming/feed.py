@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.calendar import quarter_start
 from panelcast.operators.clean import prepare_catalog
 from panelcast.plans.ingest import classify_observations
 from panelcast.sources.tables import OBSERVATIONS_SCHEMA, read_table, table_path
@@ -39,13 +40,17 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return r.parquet(path)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows as partition ``batch_id`` (replacing it if replayed)."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows as partition ``batch_id`` (replacing it if replayed).
+
+    ``extra_partitions`` split the batch further (for example by quarter) so that
+    later readers can prune to the part they need.
+    """
     (
         df.withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *extra_partitions)
         .parquet(path)
     )
 
@@ -88,15 +93,23 @@ def run_stream(
     q.stop()
 
 
-def current_values_handler(catalog: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: quarantine invalid rows, log the batch's current rows."""
+def current_values_handler(catalog: DataFrame, out: str, by_quarter: bool = False) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: quarantine invalid rows, log the batch's current rows.
+
+    With ``by_quarter`` the log is also partitioned by the quarter of each row's
+    date, so a reader that needs a few quarters reads only their files.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         c = classify_observations(batch, catalog)
         bad = c.filter(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").drop("code")
         write_batch_partition(bad, f"{out}/quarantine", batch_id)
         ok = c.filter(F.col("outcome") == "ok").withColumn("series_id", F.col("code")).drop("code", "outcome")
-        write_batch_partition(batch_current(ok), f"{out}/log", batch_id)
+        cur = batch_current(ok)
+        if by_quarter:
+            write_batch_partition(cur.withColumn("quarter", quarter_start(F.col("date"))), f"{out}/log", batch_id, ("quarter",))
+        else:
+            write_batch_partition(cur, f"{out}/log", batch_id)
 
     return handle
 

@@ -49,22 +49,27 @@ def stream_quarterly_panel(
 ) -> DataFrame:
     """Keep quarterly aggregates of the monthly indicators current as releases stream in.
 
-    Each batch updates the current-value log, then recomputes only the quarters its
-    rows touch (a semi join on entity, series and quarter) from the merged current
-    values, and logs those restated quarters under its batch id. The panel is, per
-    quarter, the restatement of the latest batch.
+    Each batch updates the current-value log (partitioned by batch and quarter), then
+    recomputes only the quarters its rows touch from the merged current values, and
+    logs those restated quarters under its batch id. The log is read only for the
+    touched quarters (a calendar-bounded list, so partition pruning skips the rest)
+    and then semi-joined on entity, series and quarter. The panel is, per quarter,
+    the restatement of the latest batch.
     """
     out = work_dir or run_folder(spark, "stream_quarterly_panel")
     cat = stream_catalog(spark, root).filter(is_monthly(F.col("frequency")))
     rules = cat.select("series_id", "rule")
-    base_handler = current_values_handler(cat, out)
+    base_handler = current_values_handler(cat, out, by_quarter=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         base_handler(batch, batch_id)
         c = classify_observations(batch, cat).filter(F.col("outcome") == "ok")
         touched = c.select("entity_id", F.col("code").alias("series_id"), quarter_start(F.col("date")).alias("quarter")).distinct()
-        cur = merged_current(batch.sparkSession.read.parquet(f"{out}/log"))
+        quarters = [r["quarter"] for r in touched.select("quarter").distinct().collect()]
+        log = batch.sparkSession.read.parquet(f"{out}/log")
+        log = log.filter(F.col("quarter").cast("date").isin(quarters)).drop("quarter")
+        cur = merged_current(log)
         cur = cur.withColumn("quarter", quarter_start(F.col("date"))).join(touched, ["entity_id", "series_id", "quarter"], "left_semi")
         m = monthly_values(cur.drop("quarter"))
         q = quarterly_aggregate(m.select("entity_id", "series_id", "month", "value"), rules=rules, spine=False)

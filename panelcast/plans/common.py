@@ -43,3 +43,18 @@ class Panel:
     @property
     def pairs(self) -> DataFrame:
         return self.table("model_pairs")
+
+
+@dataclass
+class AsKnownPanel(Panel):
+    """A panel whose observation rows are given (for example the data as known at origins).
+
+    The other tables are read from ``root`` as usual; every job that takes a panel
+    then runs on ``rows`` instead of the whole feed.
+    """
+
+    rows: DataFrame | None = None
+
+    @property
+    def observations(self) -> DataFrame:
+        return self.rows if self.rows is not None else self.table("observations")

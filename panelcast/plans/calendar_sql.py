@@ -1,6 +1,6 @@
 """Reference SQL of the calendar and spine jobs."""
 
-from panelcast.plans.sql_common import CURRENT, GROWTH, MONTHLY, VALID, with_
+from panelcast.plans.sql_common import GROWTH, MONTHLY, VALID, with_
 
 COMPLETE_QUARTER_SPINE_SQL = with_(
     VALID,

@@ -28,8 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is a shared file system path set by the operator. Only when the
-    session names none (a bare local run) a fresh folder is made and registered.
+    On a cluster this is a shared file system path set by the operator, and a session
+    without one is an error. Only a local session without one gets a fresh folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         conf = tempfile.mkdtemp(prefix="panelcast-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")

@@ -5,12 +5,17 @@ Each takes the session and the folder that holds ``documents``, ``benchmark`` an
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.contamination import find_passages, words_covered
 from panelcast.llm.language import identify_language, train_languages
 from panelcast.llm.near_duplicates import near_duplicates
+from panelcast.llm.packing import pack
 from panelcast.llm.quality import judge_lines
+from panelcast.llm.text_model import score_texts, train_text_model
 from panelcast.llm.url_filter import filter_urls
 
 # Host, path and verdict of the rules that come before the vocabulary.
@@ -57,3 +62,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the url of every page."""
     return filter_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a ten-word passage of a benchmark item."""
+    found = find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        words_covered("spans").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 4096 tokens."""
+    return pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of the corpus."""
+    documents = read(spark, folder, "documents")
+    model = train_text_model(documents.where(fold(10) != 0))
+    return score_texts(documents, model).select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

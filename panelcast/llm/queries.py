@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.contamination import find_passages, words_covered
 from panelcast.llm.language import identify_language, train_languages
+from panelcast.llm.licenses import find_licenses, train_licenses
+from panelcast.llm.line_dedup import dedup_lines
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.packing import pack
 from panelcast.llm.quality import judge_lines
+from panelcast.llm.substrings import remove_repeats
 from panelcast.llm.text_model import score_texts, train_text_model
 from panelcast.llm.url_filter import filter_urls
 
@@ -90,3 +93,24 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line equals or nearly equals."""
+    return dedup_lines(read(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families found in every document, with the main one among those that templates confirm."""
+    documents = read(spark, folder, "documents")
+    found = find_licenses(documents, train_licenses(documents))
+    confirmed = F.filter("licenses", lambda x: x["confirmed"])
+    best = F.array_max(F.transform(confirmed, lambda x: F.struct(x["agreement"], x["probability"], x["family"].alias("family"))))
+    return found.select("doc_id", "n_pieces", best["family"].alias("license"), "licenses")

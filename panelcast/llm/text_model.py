@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from panelcast.llm.words import LOWER, Words, slices, utf8
 from panelcast.session import checkpoint_root
 
-DEPTH = 5
+DEPTH = 6
 # Contexts are considered from this probability on, so no depth has more than its inverse.
-LEAST_CONTEXT = 5e-5
+LEAST_CONTEXT = 2e-5
 # A context stays if its distribution gains this many nats in all over the shorter one's.
-GAIN = 20.0
+GAIN = 10.0
 # Words whose frequencies travel to every task; those of all others are joined.
 COMMON_WORDS = 100_000
 END = 0x0A

@@ -30,20 +30,21 @@ def _segment_keys(line: Column, edits: int) -> Column:
 
 
 def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
-    """Numbers of the lines to remove from each text of ``id`` and ``text``: all of them, and the near matches."""
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    """Numbers of the lines to remove from each text of a table of ids and texts, and how many of them are near matches."""
+    key, text = texts.columns
+    lines = texts.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(f"`{text}`", "\n")).alias("at", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     lines = lines.withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
     place = F.struct("id", "at")
     distinct = lines.groupBy("a", "b").agg(F.min(place).alias("first"))
 
-    keys = lines.where(F.length("line") >= min_length).select("a", F.explode(_segment_keys(F.col("line"), edits)).alias("k")).select("a", "k.key", "k.own")
-    shared = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("own").alias("own")).where("low < high and own").select("key")
-    found = keys.join(shared, "key").distinct()
+    entries = lines.where(F.length("line") >= min_length).select("a", F.explode(_segment_keys(F.col("line"), edits)).alias("k")).select("a", "k.key", "k.own")
+    shared = entries.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("own").alias("own")).where("low < high and own").select("key")
+    found = entries.join(shared, "key").distinct()
 
     wanted = found.select("a").distinct().join(distinct, "a").select(F.col("first.id").alias("id"), "first", "a")
-    known = texts.join(wanted, "id").select("first", "a", F.get(F.split("text", "\n"), F.col("first.at")).alias("line"))
-    entries = found.join(known, "a").select("key", "own", "first", "line")
-    early, late = entries.alias("x"), entries.alias("y")
+    known = texts.join(wanted.withColumnRenamed("id", key), key).select("first", "a", F.get(F.split(f"`{text}`", "\n"), F.col("first.at")).alias("line"))
+    candidates = found.join(known, "a").select("key", "own", "first", "line")
+    early, late = candidates.alias("x"), candidates.alias("y")
     near = early.join(
         late,
         F.expr("x.key = y.key and (x.own or y.own) and x.first < y.first") & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0),
@@ -51,7 +52,7 @@ def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
 
     marked = distinct.join(near, "first", "left").select("a", "b", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = lines.select("id", "at", "a", "b").join(marked, ["a", "b"]).where(F.col("near") | (place != F.col("first")))
-    return gone.groupBy("id").agg(F.collect_list("at").alias("gone"), F.count_if("near").alias("n_near"))
+    return gone.groupBy(F.col("id").alias(key)).agg(F.collect_list("at").alias("gone"), F.count_if("near").alias("n_near"))
 
 
 def dedup_lines(documents: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -65,14 +66,15 @@ def dedup_lines(documents: DataFrame, edits: int = EDITS, min_length: int = MIN_
     an earlier one, with their own repeats) and the text left. A null text stays null and has
     no lines. Ids must be unique; rows without an id are left out.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    return texts.join(removed_lines(texts, edits, min_length), "id", "left").select(
-        F.col("id").alias(id_column),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+    # The columns keep their names: renamed ones would keep Spark from shuffling the texts only once.
+    texts = documents.select(f"`{id_column}`", f"`{text_column}`").where(f"`{id_column}` is not null")
+    text = F.col(f"`{text_column}`")
+    lines = F.split(text, "\n")
+    left = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
+    return texts.join(removed_lines(texts, edits, min_length), id_column, "left").select(
+        f"`{id_column}`",
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(text_column),
+        F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_column),
     )
-

@@ -22,24 +22,21 @@ LENGTH = 13
 ANCHOR = 5
 
 
-def _anchors(words: Words, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the winnowed anchors: the least hash of every full window, with all ties."""
-    runs = window_hashes(words.hashes(), anchor)
-    windows = window_starts(words, length)
-    if not len(windows):
-        return windows, runs[:0]
-    span = length - anchor + 1
-    least = runs.copy()
-    for shift in range(1, span):
-        np.minimum(least[:-shift], runs[shift:], out=least[:-shift])
-    full = np.zeros(len(runs), bool)
-    full[windows] = True
-    chosen = np.zeros(len(runs), bool)
-    for shift in range(span):
-        end = len(runs) - shift
-        chosen[shift:] |= full[:end] & (least[:end] == runs[shift:])
-    at = np.flatnonzero(chosen)
-    return at, runs[at]
+def _anchors(hashes: np.ndarray, windows: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The anchor of each window: the least hash of the word runs in it."""
+    least = window_hashes(hashes, anchor)
+    for shift in _doubling(length - anchor + 1):
+        least[:-shift] = np.minimum(least[:-shift], least[shift:])
+    return least[windows]
+
+
+def _doubling(span: int) -> list[int]:
+    """Shifts after which a running minimum covers ``span`` places."""
+    shifts, reach = [], 1
+    while reach < span:
+        shifts.append(min(reach, span - reach))
+        reach += shifts[-1]
+    return shifts
 
 
 def _distinct(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +47,11 @@ def _distinct(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _seeds(length: int, anchor: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(*utf8(batch.column("text")))
-            at, hashes = _anchors(words, length, anchor)
-            hashes, text = _distinct(hashes, words.text_of()[at])
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), signed(hashes)], names=["id", "seed"])
+        for batch in slices(batches, 1):
+            words = Words(*utf8(batch.column(1)))
+            windows = window_starts(words, length)
+            hashes, text = _distinct(_anchors(words.hashes(), windows, length, anchor), words.text_of()[windows])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), signed(hashes)], names=[batch.schema.names[0], "seed"])
 
     return run
 
@@ -74,24 +71,20 @@ def _among(values: np.ndarray, text: np.ndarray, batch: pa.RecordBatch, name: st
 
 def _extend(length: int, anchor: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(*utf8(batch.column("text")))
-            text = words.text_of()
-            at, hashes = _anchors(words, length, anchor)
-            at = at[_among(hashes, text[at], batch, "seeds")]
-            near = covered(np.maximum(0, at - (length - anchor)), at + 1, len(words))
-            windows = window_starts(words, length)
-            windows = windows[near[windows]]
-            found, owner = _distinct(window_hashes(words.hashes(), length)[windows], text[windows])
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), signed(found)], names=["id", "passage"])
+        for batch in slices(batches, 1):
+            words = Words(*utf8(batch.column(1)))
+            text, hashes, windows = words.text_of(), words.hashes(), window_starts(words, length)
+            windows = windows[_among(_anchors(hashes, windows, length, anchor), text[windows], batch, "seeds")]
+            found, owner = _distinct(window_hashes(hashes, length)[windows], text[windows])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), signed(found)], names=[batch.schema.names[0], "passage"])
 
     return run
 
 
 def _remove(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, texts = utf8(batch.column("text"))
+        for batch in slices(batches, 1):
+            data, texts = utf8(batch.column(1))
             words = Words(data, texts)
             text, windows = words.text_of(), window_starts(words, length)
             copy = batch.column("copy").to_numpy(zero_copy_only=False).astype(bool)
@@ -119,13 +112,13 @@ def _remove(length: int):
             data[blank] = 0x20
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"),
-                    cut(data, texts, keep, batch.column("text")),
+                    batch.column(0),
+                    cut(data, texts, keep, batch.column(1)),
                     pa.array(words.counts),
                     pa.array(np.bincount(text[gone], minlength=batch.num_rows)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)), spans),
                 ],
-                names=["id", "text", "n_words", "n_removed", "spans"],
+                names=[*batch.schema.names[:2], "n_words", "n_removed", "spans"],
             )
 
     return run
@@ -144,22 +137,23 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     else is grouped by hash with partial sums, so a passage that many documents share costs
     each task one row.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    kind = texts.schema["id"].dataType.simpleString()
-    digests = texts.select("id", F.sha2("text", 256).alias("digest")).where("digest is not null")
-    classes = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    copies = digests.join(classes, "digest").where("id <> first").select("id", F.lit(True).alias("copy"))
-
-    seeds = texts.mapInArrow(_seeds(length, anchor), f"id {kind}, seed long")
-    shared = seeds.groupBy("seed").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    # A seed that only copies of one text have is no repeat between different texts.
-    shared = shared.join(classes.select("first", "size"), "first", "left").where("size is null or n > size").select("seed")
-    seeded = seeds.join(shared, "seed").groupBy("id").agg(F.collect_list("seed").alias("seeds")).join(copies, "id", "left_anti")
-
-    passages = texts.join(seeded, "id").mapInArrow(_extend(length, anchor), f"id {kind}, passage long")
-    earliest = passages.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("passage", "first")
-    later = passages.join(earliest, "passage").where("id > first").groupBy("id").agg(F.collect_list("passage").alias("passages"))
-
-    judged = texts.join(later.join(copies, "id", "full"), "id", "left").select("id", "text", "passages", F.coalesce("copy", F.lit(False)).alias("copy"))
-    found = judged.mapInArrow(_remove(length), f"id {kind}, text string, n_words long, n_removed long, spans array<struct<first_word:bigint,end_word:bigint>>")
-    return found.withColumnsRenamed({"id": id_column, "text": text_column})
+    # The columns keep their names until the end: renamed ones would keep Spark from shuffling the texts only once.
+    key = f"`{id_column}`"
+    texts = documents.select(key, f"`{text_column}`").where(f"{key} is not null")
+    named = f"{key} {texts.schema[0].dataType.simpleString()}"
+    digests = texts.select(key, F.unhex(F.sha2(F.col(f"`{text_column}`"), 256)).alias("digest")).where("digest is not null")
+    classes = digests.groupBy("digest").agg(F.min(key).alias("first"), F.count("*").alias("size")).where("size > 1")
+    copies = digests.join(classes, "digest").where(f"{key} <> first").select(key, F.lit(True).alias("copy"))
+
+    seeds = texts.join(copies, id_column, "left_anti").mapInArrow(_seeds(length, anchor), f"{named}, seed long")
+    shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    seeded = seeds.join(shared, "seed").groupBy(key).agg(F.collect_list("seed").alias("seeds"))
+
+    passages = texts.join(seeded, id_column).mapInArrow(_extend(length, anchor), f"{named}, passage long")
+    earliest = passages.groupBy("passage").agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1").select("passage", "first")
+    later = passages.join(earliest, "passage").where(f"{key} > first").groupBy(key).agg(F.collect_list("passage").alias("passages"))
+
+    judged = texts.join(later.join(copies, id_column, "full"), id_column, "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    return judged.mapInArrow(
+        _remove(length), f"{named}, `{text_column}` string, n_words long, n_removed long, spans array<struct<first_word:bigint,end_word:bigint>>"
+    )

@@ -12,15 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.words import LOWER, Words, slices, utf8
 from panelcast.session import checkpoint_root
 
-DEPTH = 6
+DEPTH = 5
 # Contexts are considered from this probability on, so no depth has more than its inverse.
-LEAST_CONTEXT = 2e-5
+LEAST_CONTEXT = 1e-5
 # A context stays if its distribution gains this many nats in all over the shorter one's.
 GAIN = 10.0
 # Words whose frequencies travel to every task; those of all others are joined.
@@ -187,17 +187,20 @@ def train_text_model(documents: DataFrame, text_column: str = "text", common_wor
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = texts.count()
 
-    level, levels = counts.where("kind = 1").select("key", "n"), []
-    least = LEAST_CONTEXT * (level.agg(F.sum("n")).first()[0] or 0)
-    for depth in range(DEPTH, -1, -1):
-        context = F.shiftrightunsigned("key", 8)
-        level = level.groupBy((F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        frequent = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        levels.append(level.withColumn("context", context).join(frequent, "context").select(F.lit(depth).alias("depth"), "key", "n"))
-    kept = levels[0]
-    for other in levels[1:]:
-        kept = kept.unionByName(other)
-    kept = kept.toArrow()
+    runs = counts.where("kind = 1")
+    least = LEAST_CONTEXT * (runs.agg(F.sum("n")).first()[0] or 0)
+    depths = F.array(*(F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("key")) for d in range(DEPTH + 1)))
+    # A context has at most 256 next bytes, so the window never holds more rows than that.
+    context = Window.partitionBy("depth", F.shiftrightunsigned("key", 8))
+    kept = (
+        runs.select(F.explode(depths).alias("at"), "n")
+        .groupBy("at.depth", "at.key")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("total", F.sum("n").over(context))
+        .where(F.col("total") >= least)
+        .select("depth", "key", "n")
+        .toArrow()
+    )
     tree = SuffixTree(kept.column("depth").to_numpy(), kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy())
     top = words.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
     keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +23,51 @@ from panelcast.session import checkpoint_root
 CAPACITY = 4096
 
 
+class WordCodes:
+    """Token ids of words, kept from one slice to the next until there are too many.
+
+    The tokenizer never joins letters across white space, so a text's ids are its words' ids.
+    """
+
+    def __init__(self, tokenizer_file: str, limit: int = 500_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's ids start (one more entry for the end)."""
+        hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.words) > self.limit:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.words))
+        raw = words.data.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)]
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        order = np.argsort(known := np.concatenate([self.words, hashes[new]]))
+        self.words = known[order]
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(size.sum()))])
+        at = np.searchsorted(self.words, hashes)[word]
+        count = self.size[at]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.begin[at] - ends[:-1], count)], ends
+
+
 def _tokenize(tokenizer_file: str, end_id: int, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        codes = WordCodes(tokenizer_file)
         for batch in slices(batches, "text"):
-            data, texts = utf8(batch.column("text"))
-            words = Words(data, texts)
-            _, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            raw = data.tobytes()
-            distinct = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-            coded = [x.ids for x in tokenizer.encode_batch(distinct, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in coded], np.int64)
-            flat = np.fromiter((i for x in coded for i in x), np.uint32, int(sizes.sum()))
-            begin = np.cumsum(sizes) - sizes
-            count = sizes[word]
-            ends = np.concatenate([[0], np.cumsum(count)])
-            ids = flat[np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], count)]
+            words = Words(*utf8(batch.column("text")))
+            ids, ends = codes.of(words)
             bounds = ends[words.first]
             rows = []
             for row in range(batch.num_rows):

@@ -37,13 +37,23 @@ def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
     place = F.struct("id", "at")
     distinct = lines.groupBy("a", "b").agg(F.min(place).alias("first"))
 
-    entries = lines.where(F.length("line") >= min_length).select("a", F.explode(_segment_keys(F.col("line"), edits)).alias("k")).select("a", "k.key", "k.own")
-    shared = entries.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("own").alias("own")).where("low < high and own").select("key")
+    # Only the first of equal lines is searched for near matches.
+    firsts = distinct.select("first.*").groupBy(F.col("id").alias(key)).agg(F.collect_list("at").alias("firsts"))
+    own_lines = F.split(f"`{text}`", "\n")
+    searched = (
+        texts.join(firsts, key)
+        .select(F.col(f"`{key}`").alias("id"), F.explode(F.transform("firsts", lambda at: F.struct(at.alias("at"), F.get(own_lines, at).alias("line")))).alias("l"))
+        .select("id", "l.at", "l.line")
+        .where(F.length("line") >= min_length)
+    )
+    entries = searched.select("id", "at", F.explode(_segment_keys(F.col("line"), edits)).alias("k")).select("id", "at", "k.key", "k.own")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("key")
     found = entries.join(shared, "key").distinct()
 
-    wanted = found.select("a").distinct().join(distinct, "a").select(F.col("first.id").alias("id"), "first", "a")
-    known = texts.join(wanted.withColumnRenamed("id", key), key).select("first", "a", F.get(F.split(f"`{text}`", "\n"), F.col("first.at")).alias("line"))
-    candidates = found.join(known, "a").select("key", "own", "first", "line")
+    wanted = found.groupBy(F.col("id").alias(key)).agg(F.collect_set("at").alias("ats"))
+    known = texts.join(wanted, key).select(F.col(f"`{key}`").alias("id"), F.explode("ats").alias("at"), own_lines.alias("lines"))
+    known = known.select("id", "at", F.get("lines", F.col("at")).alias("line"))
+    candidates = found.join(known, ["id", "at"]).select("key", "own", place.alias("first"), "line")
     early, late = candidates.alias("x"), candidates.alias("y")
     near = early.join(
         late,

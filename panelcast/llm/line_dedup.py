@@ -39,10 +39,12 @@ def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
 
     # Only the first of equal lines is searched for near matches.
     firsts = distinct.select("first.*").groupBy(F.col("id").alias(key)).agg(F.collect_list("at").alias("firsts"))
-    own_lines = F.split(f"`{text}`", "\n")
+    # A generator of one row keeps the optimizer from splitting the text again for every line.
+    split_once = F.explode(F.array(F.split(f"`{text}`", "\n"))).alias("lines")
     searched = (
         texts.join(firsts, key)
-        .select(F.col(f"`{key}`").alias("id"), F.explode(F.transform("firsts", lambda at: F.struct(at.alias("at"), F.get(own_lines, at).alias("line")))).alias("l"))
+        .select(F.col(f"`{key}`").alias("id"), "firsts", split_once)
+        .select("id", F.explode(F.transform("firsts", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))).alias("l"))
         .select("id", "l.at", "l.line")
         .where(F.length("line") >= min_length)
     )
@@ -51,8 +53,8 @@ def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
     found = entries.join(shared, "key").distinct()
 
     wanted = found.groupBy(F.col("id").alias(key)).agg(F.collect_set("at").alias("ats"))
-    known = texts.join(wanted, key).select(F.col(f"`{key}`").alias("id"), F.explode("ats").alias("at"), own_lines.alias("lines"))
-    known = known.select("id", "at", F.get("lines", F.col("at")).alias("line"))
+    known = texts.join(wanted, key).select(F.col(f"`{key}`").alias("id"), "ats", split_once)
+    known = known.select("id", F.explode(F.transform("ats", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))).alias("l")).select("id", "l.*")
     candidates = found.join(known, ["id", "at"]).select("key", "own", place.alias("first"), "line")
     early, late = candidates.alias("x"), candidates.alias("y")
     near = early.join(

@@ -22,6 +22,7 @@ from panelcast.operators.clean import (
 )
 from panelcast.operators.targets import target_levels
 from panelcast.plans.common import Panel
+from panelcast.session import run_folder
 
 
 def complete_quarter_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -128,8 +129,8 @@ def entity_end_month(monthly: DataFrame) -> DataFrame:
 def release_map(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per entity and indicator, the months to estimate after the last value up to the entity end.
 
-    Also writes the map as JSON lines under ``out_dir`` when given: one object per
-    entity, ``{"entity_id": .., "months": {code: [months]}}``.
+    Also writes the map as JSON lines under ``out_dir`` (a new run folder by default): one
+    object per entity, ``{"entity_id": .., "months": {code: [months]}}``.
     """
     p = Panel(spark, root)
     m = edge_monthly_values(p)
@@ -140,8 +141,7 @@ def release_map(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         "series_id",
         month_sequence(F.add_months(F.col("last_month"), 1), F.col("end_month")).alias("months"),
     ).filter(F.size("months") > 0)
-    if out_dir is not None:
-        write_release_map_json(out, out_dir)
+    write_release_map_json(out, out_dir or run_folder(spark, "release_map"))
     return out
 
 

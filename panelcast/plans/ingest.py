@@ -53,8 +53,8 @@ def ingest_observations(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or run_folder(spark, "ingest_observations")
     raw = p.observations
     classified = classify_observations(raw, p.catalog)
-    bad = classified.filter(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
-    bad.drop("code").write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
+    bad = classified.filter(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").drop("code")
+    bad.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
 
     cur = current_values(valid_observations(raw, p.catalog)).select(
         "entity_id", "series_id", "date", "value", "released_at", "first_released_at", "n_releases", "source"
@@ -64,7 +64,8 @@ def ingest_observations(spark: SparkSession, root: str, out_dir: str | None = No
     written = spark.read.parquet(f"{out}/current")
     counts = {
         "rows_read": raw.count(),
-        "rows_quarantined": spark.read.parquet(f"{out}/quarantine").count(),
+        # With no bad rows there is no file to take a schema from.
+        "rows_quarantined": spark.read.schema(bad.schema).parquet(f"{out}/quarantine").count(),
         "rows_written": written.count(),
     }
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(f"{out}/counts")
@@ -155,7 +156,7 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_series_coverage(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_series_coverage(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Rows (exact) and distinct reporting entities (HyperLogLog, ``rsd``) per series and year."""
     p = Panel(spark, root)
     v = valid_observations(p.observations, p.catalog)

@@ -10,7 +10,6 @@ rows and late rows are never dropped. ``compact`` folds the log into a base tabl
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,13 @@ from panelcast.sources.tables import OBSERVATIONS_SCHEMA, read_table, table_path
 KEY = ["entity_id", "series_id", "date"]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark can read is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The observation feed as a stream of files, read with the declared schema.
 
@@ -35,7 +41,7 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
         r = r.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and "/" in path:
         folder, name = path.rstrip("/").rsplit("/", 1)
-        if not os.path.isdir(path):
+        if not is_folder(spark, path):
             return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
 

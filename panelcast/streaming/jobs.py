@@ -67,6 +67,9 @@ def stream_quarterly_panel(
         c = classify_observations(batch, cat).filter(F.col("outcome") == "ok")
         touched = c.select("entity_id", F.col("code").alias("series_id"), quarter_start(F.col("date")).alias("quarter")).distinct()
         quarters = [r["quarter"] for r in touched.select("quarter").distinct().collect()]
+        if not quarters:  # a batch without monthly rows restates nothing, and there may be no log yet
+            batch.unpersist()
+            return
         log = batch.sparkSession.read.parquet(f"{out}/log")
         log = log.filter(F.col("quarter").cast("date").isin(quarters)).drop("quarter")
         cur = merged_current(log)

@@ -147,7 +147,7 @@ def train_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     spark = documents.sparkSession
     sample = documents.select(F.col(text_column).alias("text"), F.xxhash64(id_column).alias("order")).where("text is not null")
     picked = sample.select("order").orderBy("order").limit(background_documents).agg(F.max("order")).first()[0]
-    background = [r.text[:100_000] for r in sample.where(F.col("order") <= F.lit(picked)).select("text").toLocalIterator()] if picked is not None else []
+    background = [r.text for r in sample.where(F.col("order") <= F.lit(picked)).select("text").toLocalIterator()] if picked is not None else []
     rows = _examples(sorted(background), np.random.default_rng(7))
     words = Words(*(lambda d, t: (LOWER[d], t))(*utf8(pa.array([text for _, text in rows]))), ALPHANUMERIC)
     single, pair = _features(words)

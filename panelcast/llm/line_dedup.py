@@ -14,53 +14,59 @@ EDITS = 2
 MIN_LENGTH = 20
 
 
-def _segment_keys(line: Column, edits: int) -> Column:
-    """Hashes of a line's own segments (``own``) and of those to look up, with segment number and length."""
-    n = F.length(line)
-    keys = []
-    for shorter in range(edits + 1):
-        other = n - shorter
-        for i in range(edits + 1):
-            start = F.floor(other * i / (edits + 1))
-            size = F.floor(other * (i + 1) / (edits + 1)) - start
-            for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                segment = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                keys.append(F.struct(F.xxhash64(F.lit(i), other, segment).alias("key"), F.lit(shorter == shift == 0).alias("own")))
-    return F.array(*keys)
+def _segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Each line's place with the hashes of its own segments (``own``) and of those to look up.
+
+    A hash covers the segment, its number and the length of the line it is cut for. The cuts are rows of
+    a constant array and not columns: code for all of them at once would grow too long to be compiled.
+    """
+    cuts = [
+        F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
+        for shorter in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)
+    ]
+    # Four bytes a letter, so that a segment is found without counting letters.
+    wide = lines.select("id", "at", F.length("line").alias("n"), F.encode("line", "UTF-32").alias("wide"))
+    cut = wide.select("*", F.inline(F.array(*cuts))).withColumn("n", F.col("n") - F.col("shorter"))
+    start, end = F.expr(f"n * i div {edits + 1}").cast("int"), F.expr(f"n * (i + 1) div {edits + 1}").cast("int")
+    segment = F.substring("wide", (start + F.col("shift")) * 4 + 1, (end - start) * 4)
+    return cut.select("id", "at", F.xxhash64("i", "n", segment).alias("key"), F.expr("shorter = 0 and shift = 0").alias("own"))
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """One row for each entry of ``places`` (text id and ``entries``, structs with a line number ``at``), with its ``line``."""
+    key, text = texts.columns
+    # A generator of one row keeps the optimizer from splitting the text again for every line.
+    split_once = F.explode(F.array(F.split(f"`{text}`", "\n"))).alias("lines")
+    found = texts.join(places, key).select(F.col(f"`{key}`").alias("id"), "entries", split_once)
+    each = F.transform("entries", lambda e: F.struct(e.alias("entry"), F.get("lines", e["at"]).alias("line")))
+    return found.select("id", F.explode(each).alias("l")).select("id", "l.entry.*", "l.line")
 
 
 def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Numbers of the lines to remove from each text of a table of ids and texts, and how many of them are near matches."""
     key, text = texts.columns
-    lines = texts.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(f"`{text}`", "\n")).alias("at", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    lines = texts.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(f"`{text}`", "\n")).alias("at", "line"))
+    lines = lines.where(F.ltrim("line", F.lit(" \t\n\v\f\r")) != "")
     lines = lines.withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
     place = F.struct("id", "at")
     distinct = lines.groupBy("a", "b").agg(F.min(place).alias("first"))
 
     # Only the first of equal lines is searched for near matches.
-    firsts = distinct.select("first.*").groupBy(F.col("id").alias(key)).agg(F.collect_list("at").alias("firsts"))
-    # A generator of one row keeps the optimizer from splitting the text again for every line.
-    split_once = F.explode(F.array(F.split(f"`{text}`", "\n"))).alias("lines")
-    searched = (
-        texts.join(firsts, key)
-        .select(F.col(f"`{key}`").alias("id"), "firsts", split_once)
-        .select("id", F.explode(F.transform("firsts", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))).alias("l"))
-        .select("id", "l.at", "l.line")
-        .where(F.length("line") >= min_length)
-    )
-    entries = searched.select("id", "at", F.explode(_segment_keys(F.col("line"), edits)).alias("k")).select("id", "at", "k.key", "k.own")
+    firsts = distinct.groupBy(F.col("first.id").alias(key)).agg(F.collect_list(F.struct("first.at")).alias("entries"))
+    entries = _segment_keys(_lines_at(texts, firsts).where(F.length("line") >= min_length), edits)
     shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("key")
-    found = entries.join(shared, "key").distinct()
-
-    wanted = found.groupBy(F.col("id").alias(key)).agg(F.collect_set("at").alias("ats"))
-    known = texts.join(wanted, key).select(F.col(f"`{key}`").alias("id"), "ats", split_once)
-    known = known.select("id", F.explode(F.transform("ats", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))).alias("l")).select("id", "l.*")
-    candidates = found.join(known, ["id", "at"]).select("key", "own", place.alias("first"), "line")
-    early, late = candidates.alias("x"), candidates.alias("y")
-    near = early.join(
-        late,
+
+    # Each shared key is there once, so its hash table is small and spares sorting the entries.
+    found = entries.join(shared.hint("shuffle_hash"), "key").groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("at", "key", "own")).alias("entries"))
+    candidates = _lines_at(texts, found).select("key", "own", place.alias("first"), "line")
+    # One earlier match is enough, so a family of near copies is not paired out.
+    near = candidates.alias("y").join(
+        candidates.alias("x"),
         F.expr("x.key = y.key and (x.own or y.own) and x.first < y.first") & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0),
-    ).select(F.col("y.first").alias("first"), F.lit(True).alias("near")).distinct()
+        "left_semi",
+    ).select("first", F.lit(True).alias("near")).distinct()
 
     marked = distinct.join(near, "first", "left").select("a", "b", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = lines.select("id", "at", "a", "b").join(marked, ["a", "b"]).where(F.col("near") | (place != F.col("first")))

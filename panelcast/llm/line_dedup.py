@@ -15,7 +15,7 @@ MIN_LENGTH = 20
 
 
 def _segment_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """Each line's place with the hashes of its own segments (``own``) and of those to look up.
+    """Each line's place with the hashes of its own segments and of those to look up.
 
     A hash covers the segment, its number and the length of the line it is cut for. The cuts are rows of
     a constant array and not columns: code for all of them at once would grow too long to be compiled.
@@ -31,7 +31,7 @@ def _segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     cut = wide.select("*", F.inline(F.array(*cuts))).withColumn("n", F.col("n") - F.col("shorter"))
     start, end = F.expr(f"n * i div {edits + 1}").cast("int"), F.expr(f"n * (i + 1) div {edits + 1}").cast("int")
     segment = F.substring("wide", (start + F.col("shift")) * 4 + 1, (end - start) * 4)
-    return cut.select("id", "at", F.xxhash64("i", "n", segment).alias("key"), F.expr("shorter = 0 and shift = 0").alias("own"))
+    return cut.select("id", "at", F.xxhash64("i", "n", segment).alias("key"))
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -44,33 +44,34 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     return found.select("id", F.explode(each).alias("l")).select("id", "l.entry.*", "l.line")
 
 
-def removed_lines(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
-    """Numbers of the lines to remove from each text of a table of ids and texts, and how many of them are near matches."""
+def _is_blank(line: Column | str) -> Column:
+    return F.ltrim(line, F.lit(" \t\n\v\f\r")) == ""
+
+
+def first_lines(texts: DataFrame) -> DataFrame:
+    """For each text of a table of ids and texts, its lines that no earlier line equals (``entries``, with number ``at``)."""
     key, text = texts.columns
     lines = texts.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(f"`{text}`", "\n")).alias("at", "line"))
-    lines = lines.where(F.ltrim("line", F.lit(" \t\n\v\f\r")) != "")
-    lines = lines.withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
-    place = F.struct("id", "at")
-    distinct = lines.groupBy("a", "b").agg(F.min(place).alias("first"))
+    hashes = F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")
+    distinct = lines.where(~_is_blank("line")).groupBy(*hashes).agg(F.min(F.struct("id", "at")).alias("first"))
+    return distinct.groupBy(F.col("first.id").alias(key)).agg(F.collect_list(F.struct("first.at")).alias("entries"))
 
-    # Only the first of equal lines is searched for near matches.
-    firsts = distinct.groupBy(F.col("first.id").alias(key)).agg(F.collect_list(F.struct("first.at")).alias("entries"))
-    entries = _segment_keys(_lines_at(texts, firsts).where(F.length("line") >= min_length), edits)
-    shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("key")
 
+def near_lines(texts: DataFrame, firsts: DataFrame, edits: int, min_length: int) -> DataFrame:
+    """For each text, the numbers of those first lines that an earlier one nearly equals (``near``)."""
+    key = texts.columns[0]
+    entries = _segment_keys(_lines_at(texts, firsts).where(F.length("line") >= min_length), edits)
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     # Each shared key is there once, so its hash table is small and spares sorting the entries.
-    found = entries.join(shared.hint("shuffle_hash"), "key").groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("at", "key", "own")).alias("entries"))
-    candidates = _lines_at(texts, found).select("key", "own", place.alias("first"), "line")
+    found = entries.join(shared.hint("shuffle_hash"), "key").groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("at", "key")).alias("entries"))
+    candidates = _lines_at(texts, found).select("key", F.struct("id", "at").alias("place"), "line")
     # One earlier match is enough, so a family of near copies is not paired out.
     near = candidates.alias("y").join(
         candidates.alias("x"),
-        F.expr("x.key = y.key and (x.own or y.own) and x.first < y.first") & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0),
+        F.expr("x.key = y.key and x.place < y.place") & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0),
         "left_semi",
-    ).select("first", F.lit(True).alias("near")).distinct()
-
-    marked = distinct.join(near, "first", "left").select("a", "b", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    gone = lines.select("id", "at", "a", "b").join(marked, ["a", "b"]).where(F.col("near") | (place != F.col("first")))
-    return gone.groupBy(F.col("id").alias(key)).agg(F.collect_list("at").alias("gone"), F.count_if("near").alias("n_near"))
+    )
+    return near.groupBy(F.col("place.id").alias(key)).agg(F.collect_set("place.at").alias("near"))
 
 
 def dedup_lines(documents: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,19 +81,28 @@ def dedup_lines(documents: DataFrame, edits: int = EDITS, min_length: int = MIN_
     ``min_length`` letters on, differs in at most ``edits`` letters added, left out or changed;
     lines are judged on the input, whether or not the earlier one stays. Blank lines stay.
 
-    Returns the id, ``n_lines``, ``n_removed``, ``n_near`` (removed lines that only nearly equal
-    an earlier one, with their own repeats) and the text left. A null text stays null and has
-    no lines. Ids must be unique; rows without an id are left out.
+    Returns the id, ``n_lines``, ``n_removed``, ``n_near`` (removed lines that no earlier line
+    equals, but one nearly does) and the text left. A null text stays null and has no lines.
+    Ids must be unique; rows without an id are left out.
     """
     # The columns keep their names: renamed ones would keep Spark from shuffling the texts only once.
     texts = documents.select(f"`{id_column}`", f"`{text_column}`").where(f"`{id_column}` is not null")
-    text = F.col(f"`{text_column}`")
-    lines = F.split(text, "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
-    return texts.join(removed_lines(texts, edits, min_length), id_column, "left").select(
-        f"`{id_column}`",
-        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_column),
+    firsts = first_lines(texts)
+    near = near_lines(texts, firsts, edits, min_length)
+    none = F.array().cast("array<int>")
+    judged = texts.join(firsts, id_column, "left").join(near, id_column, "left").select(
+        F.col(f"`{id_column}`").alias("id"),
+        F.coalesce("entries.at", none).alias("firsts"),
+        F.coalesce("near", none).alias("near"),
+        F.explode(F.array(F.split(f"`{text_column}`", "\n"))).alias("lines"),
+    )
+    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
+    stay = judged.withColumn("stay", F.array_sort(F.concat(blank, F.array_except("firsts", "near"))))
+    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
+    return stay.select(
+        F.col("id").alias(id_column),
+        n_lines.cast("long").alias("n_lines"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines") - F.size("stay")).cast("long").alias("n_removed"),
+        F.size("near").cast("long").alias("n_near"),
+        F.array_join(F.transform("stay", lambda at: F.get("lines", at)), "\n").alias(text_column),
     )

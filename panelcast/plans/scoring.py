@@ -18,7 +18,7 @@ from panelcast.operators.forecasts import (
 from panelcast.operators.rank import global_dense_rank
 from panelcast.operators.targets import actuals, target_levels
 from panelcast.plans.common import Panel
-from panelcast.session import run_folder
+from panelcast.session import checkpoint_root, run_folder
 from panelcast.sources.csv import write_csv
 
 # Model and label combinations of the wide metric row, in output order.
@@ -331,8 +331,11 @@ def bridge_gain_ranking(spark: SparkSession, root: str) -> DataFrame:
     g = g.filter(F.col("rmsfe_ar").isNotNull() & F.col("rmsfe_bridge").isNotNull() & (F.col("rmsfe_ar") != 0))
     g = g.withColumn("gain", 1 - F.col("rmsfe_bridge") / F.col("rmsfe_ar"))
     names = p.entities.select("entity_id", F.trim(F.col("name")).alias("name"))
-    # One row per entity, ranked without gathering all entities into one task.
-    j = global_dense_rank(g.join(names, "entity_id", "left"), "gain", "rank", descending=True)
+    # One row per entity, ranked without gathering all entities into one task. Ranks are joined back
+    # on the gain, so it is computed once: sums merged in another order would differ in the last bit.
+    checkpoint_root(spark)
+    gains = g.join(names, "entity_id", "left").checkpoint()
+    j = global_dense_rank(gains, "gain", "rank", descending=True)
     return j.select("entity_id", "name", "rmsfe_ar", "rmsfe_bridge", "gain", "rank")
 
 

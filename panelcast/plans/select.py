@@ -94,16 +94,19 @@ def adf_critical_5pct(n: F.Column) -> F.Column:
     return F.lit(-2.8621) - F.lit(2.738) / n - F.lit(8.36) / (n * n)
 
 
-def adf_diff_order(spark: SparkSession, root: str, max_d: int = 2, max_lags: int = 4) -> DataFrame:
+def adf_diff_order(spark: SparkSession, root: str, max_d: int = 2) -> DataFrame:
     """Least number of differences (0..2) after which each monthly indicator rejects a unit root.
 
     For every candidate d (a key of the same job) the ADF regression with a
-    constant and k = floor((n-1)^(1/3)) lagged differences (at most ``max_lags``) is
+    constant and k = floor((n-1)^(1/3)) lagged differences is
     fitted from Gram sums; the t statistic of the lagged level is compared with the
     5% critical value. Values are taken in order with gaps closed.
     """
     p = Panel(spark, root)
     m = indicator_monthly(p, extra=("rule", "ar_lag", "diff_order")).select("entity_id", "series_id", "month", "value", "diff_order")
+    # The longest series sets how many lags are computed; the calendar bounds its length.
+    longest = m.groupBy("entity_id", "series_id").count().agg(F.max("count")).first()[0] or 1
+    max_lags = math.ceil((longest - 1) ** (1 / 3))
     keys = ["entity_id", "series_id", "d"]
     e = m.withColumn("d", F.explode(F.sequence(F.lit(0), F.lit(max_d))))
     w = Window.partitionBy(*keys).orderBy("month")
@@ -113,7 +116,7 @@ def adf_diff_order(spark: SparkSession, root: str, max_d: int = 2, max_lags: int
         .otherwise(F.col("value") - 2 * F.col("l1") + F.col("l2"))
     ).filter(F.col("y").isNotNull())
     x = x.withColumn("n_all", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    x = x.withColumn("k", F.least(F.floor(F.pow(F.col("n_all") - 1, 1.0 / 3.0)), F.lit(max_lags)).cast("int"))
+    x = x.withColumn("k", F.floor(F.pow(F.col("n_all") - 1, 1.0 / 3.0)).cast("int"))
     x = x.withColumn("ylag", F.lag("y", 1).over(w)).withColumn("dy", F.col("y") - F.col("ylag"))
     for j in range(1, max_lags + 1):
         x = x.withColumn(f"dy{j}", F.lag("dy", j).over(w))

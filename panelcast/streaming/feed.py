@@ -99,11 +99,14 @@ def run_stream(
     q.stop()
 
 
-def current_values_handler(catalog: DataFrame, out: str, by_quarter: bool = False) -> Callable[[DataFrame, int], None]:
+def current_values_handler(
+    catalog: DataFrame, out: str, by_quarter: bool = False, logged: DataFrame | None = None
+) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: quarantine invalid rows, log the batch's current rows.
 
     With ``by_quarter`` the log is also partitioned by the quarter of each row's
-    date, so a reader that needs a few quarters reads only their files.
+    date, so a reader that needs a few quarters reads only their files. Valid rows of
+    series outside ``logged`` (part of the catalog; all of it by default) are passed over.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,6 +114,8 @@ def current_values_handler(catalog: DataFrame, out: str, by_quarter: bool = Fals
         bad = c.filter(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").drop("code")
         write_batch_partition(bad, f"{out}/quarantine", batch_id)
         ok = c.filter(F.col("outcome") == "ok").withColumn("series_id", F.col("code")).drop("code", "outcome")
+        if logged is not None:
+            ok = ok.join(logged.select("series_id"), "series_id", "left_semi")
         cur = batch_current(ok)
         if by_quarter:
             write_batch_partition(cur.withColumn("quarter", quarter_start(F.col("date"))), f"{out}/log", batch_id, ("quarter",))

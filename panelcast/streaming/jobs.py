@@ -57,9 +57,10 @@ def stream_quarterly_panel(
     the restatement of the latest batch.
     """
     out = work_dir or run_folder(spark, "stream_quarterly_panel")
-    cat = stream_catalog(spark, root).filter(is_monthly(F.col("frequency")))
+    catalog = stream_catalog(spark, root)
+    cat = catalog.filter(is_monthly(F.col("frequency")))
     rules = cat.select("series_id", "rule")
-    base_handler = current_values_handler(cat, out, by_quarter=True)
+    base_handler = current_values_handler(catalog, out, by_quarter=True, logged=cat)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -43,6 +43,14 @@ def test_stream_restart_and_replay(spark, feed_folder, name):
     assert_same(again, sql, root, keys)
 
 
+def test_quarterly_stream_quarantines_no_known_series(spark, feed_folder):
+    root, work = data_dir("odd"), tempfile.mkdtemp(prefix="stream-quarantine-")
+    jobs.stream_quarterly_panel(spark, root, work_dir=work, source=feed_folder)
+    known = {r["series_id"].strip().upper() for r in spark.read.parquet(f"{root}/series_catalog.parquet").collect() if r["series_id"]}
+    bad = spark.read.parquet(f"{work}/quarantine").where("reason = 'unknown_series'").select("series_id").distinct().collect()
+    assert bad and not known & {r["series_id"].strip().upper() for r in bad if r["series_id"]}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_whole_table(spark, name):
     job, sql, keys = CASES[name]

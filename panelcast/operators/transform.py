@@ -36,6 +36,16 @@ def fill_grid_gaps(
     return out
 
 
+def extend_to(df: DataFrame, keys: Sequence[str], period: str, last: Column) -> DataFrame:
+    """Add an otherwise empty row at period ``last`` to every key that ends before it.
+
+    ``last`` is an expression of the keys and of the key's latest period.
+    """
+    ends = df.groupBy(*keys).agg(F.max(period).alias(period))
+    added = ends.select(*keys, F.col(period).alias("_end"), last.alias(period)).filter(F.col(period) > F.col("_end")).drop("_end")
+    return df.unionByName(added, allowMissingColumns=True)
+
+
 def lags(df: DataFrame, keys: Sequence[str], order: str, col: str, ks: Sequence[int], name: str = "{col}_lag{k}",
          step: int = 1) -> DataFrame:
     """Add ``lag(col, k*step)`` for each k, named by ``name``, by row position."""

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.config import WINDOW_MONTHS
 from panelcast.functions.calendar import (
     month_in_quarter,
-    month_index,
     month_sequence,
     months_to_complete,
-    quarter_sequence,
-    quarter_start,
 )
-from panelcast.functions.linalg import dot, solve_gram
+from panelcast.functions.linalg import dot
 from panelcast.operators.bridge import (
     SPREAD_CODES,
     bridge_design,
@@ -25,9 +23,9 @@ from panelcast.operators.bridge import (
 from panelcast.operators.clean import current_values, monthly_values, select_series, valid_observations
 from panelcast.operators.frequency import quarterly_aggregate
 from panelcast.operators.linear import ar_aic, ar_design, ar_edge_fill, fit_ols, fit_ols_inference
-from panelcast.operators.targets import target_growth
-from panelcast.operators.transform import fill_grid_gaps
-from panelcast.operators.vintage import origin_bounds
+from panelcast.operators.origins import entity_of, observations_as_known, origin_of, quarter_after_origin
+from panelcast.operators.targets import actuals, target_growth
+from panelcast.operators.transform import extend_to, fill_grid_gaps
 from panelcast.plans.calendar import recession_months
 from panelcast.plans.common import Panel
 from panelcast.plans.vintage import archive_origins
@@ -82,7 +80,8 @@ def ar_direct(growth: DataFrame, min_rows: int = 3) -> DataFrame:
     """Direct AR benchmark per entity on a quarter spine: growth on (1, lag2, lag3).
 
     Fitted on all but the last two spine quarters, it forecasts those two (h1 the
-    earlier, h2 the later). ``growth`` holds entity_id, quarter, growth.
+    earlier, h2 the later), with the number of quarters fitted (``n_fit``, null without a
+    fit). ``growth`` holds entity_id, quarter, growth.
     """
     s = fill_grid_gaps(growth.select("entity_id", "quarter", "growth"), ["entity_id"], "quarter", 3, ["growth"])
     w = Window.partitionBy("entity_id").orderBy("quarter")
@@ -93,19 +92,20 @@ def ar_direct(growth: DataFrame, min_rows: int = 3) -> DataFrame:
     )
     xs = [F.lit(1.0), F.col("x2"), F.col("x3")]
     fit = fit_ols(s.filter(F.col("back") > 2), ["entity_id"], xs, F.col("growth"), min_rows=min_rows)
-    last = s.filter(F.col("back") <= 2).join(fit.select("entity_id", "coef"), "entity_id", "left")
+    last = s.filter(F.col("back") <= 2).join(fit.select("entity_id", "coef", F.col("n").alias("n_fit")), "entity_id", "left")
     return last.select(
         "entity_id",
         F.when(F.col("back") == 2, "h1").otherwise("h2").alias("label"),
         "quarter",
         dot(F.col("coef"), xs).alias("forecast"),
+        "n_fit",
     )
 
 
 def ar_direct_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Direct AR benchmark (constant, growth lags 2 and 3) forecasting each entity's last two quarters."""
     p = Panel(spark, root)
-    return ar_direct(target_growth(p.observations, p.catalog))
+    return ar_direct(target_growth(p.observations, p.catalog)).drop("n_fit")
 
 
 def bridge_inputs(p: Panel) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -196,55 +196,28 @@ def bridge_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rolling_origin_ar(spark: SparkSession, root: str, window_months: int = 210) -> DataFrame:
-    """Direct AR benchmark refitted at every quarter-end origin over its rolling window.
+def ar_at_origins(growth: DataFrame) -> DataFrame:
+    """Direct AR benchmark on growth keyed by (entity, origin): h1 for the origin's quarter, h2 for the next."""
+    key = F.col("entity_id")
+    rows = extend_to(growth.select("entity_id", "quarter", "growth"), ["entity_id"], "quarter", quarter_after_origin(key))
+    return ar_direct(rows).filter(F.col("n_fit").isNotNull()).select(
+        entity_of(key).alias("entity_id"), origin_of(key).alias("origin"), "label", F.col("quarter").alias("target_quarter"), "forecast", "n_fit"
+    )
+
+
+def rolling_origin_ar(spark: SparkSession, root: str, window_months: int = WINDOW_MONTHS) -> DataFrame:
+    """Direct AR benchmark refitted at every quarter-end origin on the data known then.
 
-    At origin o (third month of quarter Q) the window holds the quarters whose
-    months lie in [o - window + 1, o]; the fit uses the window quarters before Q whose
-    lags 2 and 3 also lie in the window, i.e. the data as sliced then. The Gram sums
-    of every origin come from one framed window over the quarter index (a running
-    sum per entity), not from pairing origins with rows, so the cost is one sort per
-    entity whatever the number of origins. Forecasts: h1 for Q, h2 for Q + 1.
+    At origin o (third month of quarter Q) the fit sees the target values released by the
+    end of o and dated within the window, in the revision that was current then, and takes
+    the quarters before Q. Forecasts: h1 for Q, h2 for Q + 1. ``actual`` is today's value.
+    Only rows of the target series are copied to the origins that can see them.
     """
     p = Panel(spark, root)
-    g = target_growth(p.observations, p.catalog).select("entity_id", "quarter", "growth")
     origins = archive_origins(p).filter(month_in_quarter(F.col("origin")) == 3)
-    _, o_max = origin_bounds(origins)
-    span = g.groupBy("entity_id").agg(F.min("quarter").alias("q0"), F.max("quarter").alias("q1"))
-    last_needed = F.add_months(quarter_start(F.lit(o_max).cast("date")), 3)
-    spine = span.select(
-        "entity_id",
-        F.explode(quarter_sequence(F.col("q0"), F.greatest(F.col("q1"), last_needed))).alias("quarter"),
-    )
-    s = spine.join(g, ["entity_id", "quarter"], "left").withColumn("qi", (month_index(F.col("quarter")) / 3).cast("int"))
-    w = Window.partitionBy("entity_id").orderBy("qi")
-    s = s.select("*", *[F.lag("growth", k).over(w).alias(f"g{k}") for k in (1, 2, 3)])
-    ok = F.col("growth").isNotNull() & F.col("g2").isNotNull() & F.col("g3").isNotNull()
-    xs = [F.lit(1.0), F.col("g2"), F.col("g3")]
-    k = len(xs)
-    n_q = window_months // 3
-    frame = w.rangeBetween(-(n_q - 4), -1)
-    gram = [F.sum(F.when(ok, xs[i] * xs[j])).over(frame) for i in range(k) for j in range(k)]
-    rhs = [F.sum(F.when(ok, xs[i] * F.col("growth"))).over(frame) for i in range(k)]
-    s = s.select(
-        "entity_id", "quarter", "g1", "g2", "g3",
-        F.array(*gram).alias("gram"), F.array(*rhs).alias("rhs"), F.count(F.when(ok, 1)).over(frame).alias("n_fit"),
-    )
-    at = s.join(origins.withColumn("quarter", quarter_start(F.col("origin"))), "quarter")
-    at = at.filter(F.col("n_fit") >= 3).withColumn("coef", solve_gram("gram", "rhs"))
-    fc = at.select(
-        "entity_id", "origin", "n_fit",
-        F.explode(
-            F.array(
-                F.struct(F.lit("h1").alias("label"), F.col("quarter").alias("target_quarter"),
-                         dot(F.col("coef"), [F.lit(1.0), F.col("g2"), F.col("g3")]).alias("forecast")),
-                F.struct(F.lit("h2").alias("label"), F.add_months(F.col("quarter"), 3).alias("target_quarter"),
-                         dot(F.col("coef"), [F.lit(1.0), F.col("g1"), F.col("g2")]).alias("forecast")),
-            )
-        ).alias("f"),
-    )
-    out = fc.select("entity_id", "origin", "f.label", "f.target_quarter", "f.forecast", "n_fit")
-    act = g.filter(F.col("growth").isNotNull()).select("entity_id", F.col("quarter").alias("target_quarter"), F.col("growth").alias("actual"))
-    return out.join(act, ["entity_id", "target_quarter"], "left").select(
+    target = valid_observations(p.observations, select_series(p.catalog, target=True))
+    rows = target.select("entity_id", "series_id", "date", "value", "released_at", "source")
+    out = ar_at_origins(target_growth(observations_as_known(rows, origins, window_months), p.catalog))
+    return out.join(actuals(p.observations, p.catalog), ["entity_id", "target_quarter"], "left").select(
         "entity_id", "origin", "label", "target_quarter", "forecast", "actual", (F.col("forecast") - F.col("actual")).alias("error"), "n_fit"
     )

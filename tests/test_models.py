@@ -153,34 +153,38 @@ def test_ols_quarterly(spark, dataset):
     assert seen == got.index.get_level_values(0).nunique()
 
 
-def test_rolling_origin_ar_matches_window_slices(spark):
-    root = data_dir("sf0.01")
+def test_rolling_origin_ar_sees_only_what_was_released(spark):
+    root = data_dir("sf0.001")
     got = models.rolling_origin_ar(spark, root).toPandas()
     got["origin"] = pd.to_datetime(got["origin"])
     got = got.set_index(["entity_id", "origin", "label"])
-    g = growth_frame(root)
-    checked = 0
-    for (e, origin), _ in list(got.groupby(level=[0, 1]))[::7]:
-        q = origin - pd.DateOffset(months=2)
-        grp = g[g.entity_id == e].set_index("quarter")["growth"]
-        quarters = pd.date_range(q - pd.DateOffset(months=3 * 69), q + pd.DateOffset(months=3), freq="QS")
-        s = grp.reindex(quarters).to_numpy(dtype=float)
-        x2 = np.r_[np.nan, np.nan, s[:-2]]
-        x3 = np.r_[np.nan, np.nan, np.nan, s[:-3]]
-        fit = np.arange(len(s)) < len(s) - 2
-        ok = fit & ~np.isnan(s) & ~np.isnan(x2) & ~np.isnan(x3)
+    obs = duck(root).execute(
+        """SELECT entity_id, CAST(date AS TIMESTAMP) AS date, value, CAST(released_at AS TIMESTAMP) AS released_at FROM observations
+        WHERE upper(trim(series_id)) = 'OUTQ' AND value IS NOT NULL AND NOT isnan(value) AND value <> -999999
+        AND date BETWEEN DATE '1994-01-01' AND DATE '2024-12-31'"""
+    ).fetchdf()
+    checked = revised = 0
+    for (e, origin), _ in list(got.groupby(level=[0, 1]))[::5]:
+        end = origin + pd.DateOffset(months=1)
+        rows = obs[(obs.entity_id == e) & (obs.date < end) & (obs.date >= origin - pd.DateOffset(months=209))]
+        known = rows[rows.released_at < end].sort_values(["released_at", "value"]).groupby("date").last().sort_index()
+        newest = rows.sort_values(["released_at", "value"]).groupby("date").last().sort_index()
+        revised += not known["value"].equals(newest["value"])
+        level = known.groupby(known.index.to_period("Q").to_timestamp())["value"].last()
+        growth = 400 * np.log(level.where(level > 0)).diff()
+        s = growth.reindex(pd.date_range(level.index[0], origin + pd.DateOffset(months=1), freq="QS")).to_numpy(dtype=float)
+        x2, x3 = np.r_[np.nan, np.nan, s[:-2]], np.r_[np.nan, np.nan, np.nan, s[:-3]]
+        ok = (np.arange(len(s)) < len(s) - 2) & ~np.isnan(s) & ~np.isnan(x2) & ~np.isnan(x3)
         b = lstsq(np.column_stack([np.ones(ok.sum()), x2[ok], x3[ok]]), s[ok])
-        i1, i2 = len(s) - 2, len(s) - 1
-        for label, i in (("h1", i1), ("h2", i2)):
-            want = b[0] + b[1] * x2[i] + b[2] * x3[i]
-            val = got.loc[(e, origin, label), "forecast"]
+        for label, i in (("h1", len(s) - 2), ("h2", len(s) - 1)):
+            row, want = got.loc[(e, origin, label)], b[0] + b[1] * x2[i] + b[2] * x3[i]
+            assert row["n_fit"] == ok.sum()
             if np.isnan(want):
-                assert pd.isna(val)
+                assert pd.isna(row["forecast"])
             else:
-                assert val == pytest.approx(want, rel=1e-6, abs=1e-8)
+                assert row["forecast"] == pytest.approx(want, rel=1e-6, abs=1e-8)
                 checked += 1
-        assert got.loc[(e, origin, "h1"), "n_fit"] == ok.sum()
-    assert checked > 10
+    assert checked > 10 and revised > 0
 
 
 def ols_with_errors(x, y):

@@ -45,7 +45,8 @@ class WordCodes:
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.words) > self.limit:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.words))
+        # A search in the sorted known words is much cheaper than building a table of them for each slice.
+        new = np.flatnonzero(np.searchsorted(self.words, hashes) == np.searchsorted(self.words, hashes, "right"))
         raw = words.data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)]
         coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

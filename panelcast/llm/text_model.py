@@ -1,14 +1,16 @@
 """Likelihood of texts under a probabilistic suffix tree, beside a plain word-frequency baseline.
 
-The tree predicts the next byte from the longest context that it holds. Its contexts are
-the frequent ones whose next-byte distribution differs enough from that of the context one
-byte shorter. Word frequencies of the whole training corpus stay in a table and are joined.
+The tree predicts the next word from the words before it. It holds every word, and every
+word sequence seen twice whose first words, as a context, predict better than the context one
+word shorter. It grows with the training texts, so it stays in a table that texts are joined
+with. A second, small tree over bytes spells the words that no training text has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,23 @@ from panelcast.llm.words import LOWER, Words, slices, utf8
 from panelcast.session import checkpoint_root
 
 DEPTH = 5
-# Contexts are considered from this probability on, so no depth has more than its inverse.
+# Contexts of bytes are considered from this probability on, so no depth has more than its inverse.
 LEAST_CONTEXT = 1e-5
 # A context stays if its distribution gains this many nats in all over the shorter one's.
 GAIN = 10.0
 # Words whose frequencies travel to every task; those of all others are joined.
 COMMON_WORDS = 100_000
+# The same for sequences of words.
+COMMON_SEQUENCES = 500_000
+# Words that a context of the word tree has at most.
+CONTEXT_WORDS = 2
+# A sequence of words belongs to the tree from this count on, whatever the size of the corpus.
+LEAST_COUNT = 2
+# Taken off the count of each sequence, for words not yet seen after its context.
+DISCOUNT = 0.75
+# 64-bit cells of the table that tells most sequences outside the tree without a join.
+CELLS = 1 << 21
+TEXT_START, TEXT_END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC8A7F1B3)
 END = 0x0A
 LANE = 512
 KEPT = 2_000_000
@@ -92,8 +105,117 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _turn(size: int) -> int:
+    return 7 * size + 3
+
+
+def sequences(words: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of all sequences of 1, 2, ... ``longest`` words within a text, and each one's first place.
+
+    Places count the words of all texts with a start and an end mark around each text.
+    A key is made of those of the two sequences that lack the last and the first word.
+    """
+    n = len(words.texts) - 1
+    keys = np.insert(np.insert(words.hashes(), words.first[1:], TEXT_END), words.first[:-1] + np.arange(n), TEXT_START)
+    left = np.repeat(np.cumsum(words.counts + 2), words.counts + 2) - np.arange(len(keys))
+    yield keys, np.arange(len(keys))
+    for size in range(2, longest + 1):
+        turn = np.uint64(_turn(size))
+        keys = (keys[:-1] << turn | keys[:-1] >> (np.uint64(64) - turn)) ^ keys[1:]
+        place = np.flatnonzero(left[: len(keys)] >= size)
+        yield keys, place
+
+
+def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not among those the cells were made from."""
+    return (cells[(keys >> np.uint64(6)) & np.uint64(CELLS - 1)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _cells(keys: DataFrame) -> np.ndarray:
+    cell = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(CELLS - 1)).alias("cell")
+    found = keys.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    out = np.zeros(CELLS, np.uint64)
+    out[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _count_sequences(size: int, shared):
+    """Counts of all sequences of ``size`` words whose shorter parts may belong to the tree."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, ...]] = []
+
+        def merge() -> tuple[np.ndarray, ...]:
+            keys, context, shorter, n = map(np.concatenate, zip(*parts, strict=True))
+            keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+            return keys, context[first], shorter[first], np.bincount(place, n).astype(np.int64)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            _, *columns = merge()
+            for i in range(0, len(columns[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000].view(np.int64)) for x in columns], names=["context", "shorter", "n"])
+            parts.clear()
+
+        for batch in slices(batches, "text"):
+            data, texts = utf8(batch.column("text"))
+            *_, (short, _), (keys, place) = sequences(Words(LOWER[data], texts), size)
+            if shared:
+                held = _may_hold(shared.value, short)
+                place = place[held[place] & held[place + 1]]
+            found, first, n = np.unique(keys[place], return_index=True, return_counts=True)
+            parts.append((found, short[place[first]], short[place[first] + 1], n))
+            if len(parts) >= 8:
+                parts[:] = [merge()]
+                if len(parts[0][0]) > KEPT:
+                    yield from flush()
+        if parts:
+            yield from flush()
+
+    return run
+
+
+def _word_tree(texts: DataFrame, words: DataFrame, n_tokens: int, n_distinct: int, n_texts: int, context_words: int) -> DataFrame:
+    """All sequences of the tree by ``key``, with their count and what each adds to a text's log10 probability.
+
+    A sequence adds the gain of its last word over the prediction without its first word, and
+    as a context of the next word the share left for words not seen after it.
+    """
+    spark = texts.sparkSession
+    marks = spark.createDataFrame([(int(x.view(np.int64)), n_texts) for x in (TEXT_START, TEXT_END) if n_texts], "key long, n long")
+    level = words.unionByName(marks).withColumn("chance", F.col("n") / F.lit(float(n_tokens + n_distinct)))
+    start = int(TEXT_START.view(np.int64))
+    parts, shared = [level.select("key", "n", F.when(F.col("key") == start, 0.0).otherwise(F.log10("chance")).alias("value"), F.lit(1).alias("size"))], None
+    for size in range(2, context_words + 2):
+        counts = texts.mapInArrow(_count_sequences(size, shared), "context long, shorter long, n long")
+        counts = counts.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        turned = F.shiftleft("context", _turn(size)).bitwiseOR(F.shiftrightunsigned("context", 64 - _turn(size)))
+        counts = (
+            counts.withColumn("key", turned.bitwiseXOR(F.col("shorter")))
+            .join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
+            .join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+            .select("key", "context", "n", "total", "before")
+            .checkpoint()
+        )
+        own = (F.col("n") - DISCOUNT) / F.col("total")
+        contexts = (
+            counts.groupBy("context")
+            .agg(F.max("total").alias("total"), F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(F.col("n") * F.log(own / F.col("before"))).alias("gain"))
+            .withColumn("rest", (F.col("total") - F.col("seen") + DISCOUNT * F.col("kinds")) / F.col("total"))
+            .where(F.col("gain") + (F.col("total") - F.col("seen")) * F.log("rest") >= GAIN)
+            .select("context", "rest")
+        )
+        level = counts.join(contexts, "context", "left").withColumn("chance", F.when(F.col("rest").isNull(), F.col("before")).otherwise(own + F.col("rest") * F.col("before")))
+        value = F.when(F.col("rest").isNull(), 0.0).otherwise(F.log10(F.col("chance") / F.col("before") / F.col("rest")))
+        parts.append(level.select("key", "n", value.alias("value"), F.lit(size).alias("size")))
+        parts.append(contexts.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("rest").alias("value"), F.lit(size - 1).alias("size")))
+        if size <= context_words:
+            shared = spark.sparkContext.broadcast(_cells(counts.select("key")))
+    tree = reduce(DataFrame.unionByName, parts).groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("size").alias("size"))
+    return tree.where("size = 1 or value != 0").checkpoint()
+
+
 class SuffixTree:
-    """The tree as an automaton: for each state and next byte, the probability and the next state."""
+    """The tree over bytes as an automaton: for each state and next byte, the probability and the next state."""
 
     def __init__(self, depth: np.ndarray, key: np.ndarray, n: np.ndarray):
         """``key`` holds a context of ``depth`` bytes and the byte after it, which was seen ``n`` times."""
@@ -161,24 +283,39 @@ class SuffixTree:
             state = self.step[at]
         return out.T.ravel()[:n]
 
+    def spell(self, words: Words, which: np.ndarray) -> np.ndarray:
+        """Log10 probability of the bytes of the given words and a blank, each after blanks."""
+        size = words.ends[which] - words.starts[which]
+        ends = np.cumsum(size + DEPTH + 1)
+        stream = np.full(ends[-1] if len(ends) else 0, 0x20, np.uint8)
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        stream[within + np.repeat(ends - 1 - size, size)] = words.data[within + np.repeat(words.starts[which], size)]
+        if not len(which):
+            return np.zeros(0)
+        total = np.concatenate([[0], np.cumsum(self.costs(stream), dtype=np.float64)])
+        return total[ends - DEPTH] - total[ends - 1 - size - DEPTH]
+
 
 @dataclass
 class TextModel:
     tree: SuffixTree
-    words: DataFrame
-    common: tuple[np.ndarray, np.ndarray]
+    sequences: DataFrame
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
+    cells: np.ndarray
     n_tokens: int
     n_distinct: int
     n_texts: int
+    longest: int
 
 
-def train_text_model(documents: DataFrame, text_column: str = "text", common_words: int = COMMON_WORDS) -> TextModel:
-    """Count words and byte contexts of all given texts and build the tree.
+def train_text_model(documents: DataFrame, text_column: str = "text", common_words: int = COMMON_WORDS, context_words: int = CONTEXT_WORDS) -> TextModel:
+    """Count words, word sequences and byte contexts of all given texts and build both trees.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; every text ends
     with one end token. A null text is an empty one. Everything is counted over all texts. The
-    driver receives the frequent contexts (at most 1 / ``LEAST_CONTEXT`` for each depth) and
-    the ``common_words`` most frequent words; the table of all words stays distributed.
+    driver receives the frequent contexts of bytes (at most 1 / ``LEAST_CONTEXT`` for each depth),
+    the ``common_words`` most frequent words and ``COMMON_SEQUENCES`` sequences; the tree over
+    words, with contexts of up to ``context_words``, stays distributed.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(text_column).alias("text"))
@@ -202,40 +339,63 @@ def train_text_model(documents: DataFrame, text_column: str = "text", common_wor
         .toArrow()
     )
     tree = SuffixTree(kept.column("depth").to_numpy(), kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy())
-    top = words.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
-    keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(keys)
-    return TextModel(tree, words, (keys[order], n[order]), totals[0] + n_texts, totals[1] + (n_texts > 0), n_texts)
+    n_tokens, n_distinct = totals[0] + n_texts, totals[1] + (n_texts > 0)
+    found = _word_tree(texts, words, n_tokens, n_distinct, n_texts, context_words)
+    top = [found.where(kind).orderBy(F.desc("n"), "key").limit(most).toArrow() for kind, most in (("size = 1", common_words), ("size > 1", COMMON_SEQUENCES))]
+    keys, n, value = (np.concatenate([t.column(c).to_numpy() for t in top]) for c in ("key", "n", "value"))
+    order = np.argsort(keys := keys.view(np.uint64))
+    return TextModel(tree, found, (keys[order], n[order], value[order]), _cells(found.select("key")), n_tokens, n_distinct, n_texts, context_words + 1)
 
 
 def _score(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, (common, frequency), n_texts = shared.value
+        tree, (common, frequency, value), cells, longest, novel, n_texts = shared.value
+
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.minimum(np.searchsorted(common, keys), max(0, len(common) - 1))
+            return at, common[at] == keys if len(common) else np.zeros(len(keys), bool)
+
         for batch in slices(batches, "text"):
             data, texts = utf8(batch.column("text"))
             words = Words(LOWER[data], texts)
-            stream, first = token_stream(words)
-            total = np.concatenate([[0], np.cumsum(tree.costs(stream), dtype=np.float64)])
-            score = total[first[1:] - 2 * DEPTH] - total[first[:-1] - DEPTH]
-
             hashes, text = words.hashes(), words.text_of()
-            at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
-            known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
+            at, known = look_up(hashes)
             weight = np.log10(frequency[at[known]] + 0.1)
             base = np.bincount(text[known], weight, batch.num_rows) + np.log10(n_texts + 0.1)
             n_known = np.bincount(text[known], minlength=batch.num_rows) + (n_texts > 0)
-            # One row for each text, then one for each of its rarer words.
-            own = np.arange(batch.num_rows)
             rare = np.flatnonzero(~known)
-            row = np.concatenate([own, text[rare]])
-            none = np.zeros(len(rare))
+            _, first, place = np.unique(hashes[rare], return_index=True, return_inverse=True)
+            spelled = novel + tree.spell(words, rare[first])[place]
+
+            # Without training texts nothing but the bytes' own tree knows the end mark.
+            score = np.full(batch.num_rows, 0.0 if n_texts else float(tree.cost[tree.symbol[END]]))
+            owner = np.repeat(np.arange(batch.num_rows), words.counts + 2)
+            is_word = np.ones(len(owner), bool)
+            is_word[words.first[:-1] + 2 * np.arange(batch.num_rows)] = False
+            is_word[words.first[1:] + 2 * np.arange(batch.num_rows) + 1] = False
+            other_keys, other_text = [], []
+            for size, (keys, start) in enumerate(sequences(words, longest), 1):
+                keys, of = keys[start], owner[start]
+                at, found = look_up(keys)
+                score += np.bincount(of[found], value[at[found]], batch.num_rows)
+                left = ~found & _may_hold(cells, keys) & (~is_word if size == 1 else True)
+                other_keys.append(keys[left])
+                other_text.append(of[left])
+            other = np.concatenate(other_keys)
+
+            # One row for each text, then one for each of its rarer words and sequences.
+            own = np.arange(batch.num_rows)
+            row = np.concatenate([own, text[rare], *other_text])
+            none = np.zeros(len(row) - len(own))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(row)),
-                    pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(hashes[rare].view(np.int64))]),
-                    *(pa.array(np.concatenate([x, none.astype(x.dtype)])) for x in (words.counts + 1, n_known, base, score)),
+                    pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(np.concatenate([hashes[rare], other]).view(np.int64))]),
+                    pa.array(np.repeat([False, True, False], [len(own), len(rare), len(other)])),
+                    *(pa.array(np.concatenate([x, none.astype(x.dtype)])) for x in (words.counts + 1, n_known, base)),
+                    pa.array(np.concatenate([score, spelled, np.zeros(len(other))])),
                 ],
-                names=["id", "key", "n_tokens", "n_known", "base", "score"],
+                names=["id", "key", "word", "n_tokens", "n_known", "base", "score"],
             )
 
     return run
@@ -246,22 +406,24 @@ def score_texts(documents: DataFrame, model: TextModel, id_column: str = "doc_id
 
     Returns the id, ``n_tokens`` (words and the end token), ``n_known`` (tokens that the
     training texts have), ``base_score`` (sum over tokens of log10 of the smoothed frequency
-    (c + 0.1) / (N + 0.1 (V + 1))) and ``score`` (log10 probability of the words, the
-    blanks between them and the end under the tree). Null and empty texts have the end
+    (c + 0.1) / (N + 0.1 (V + 1))) and ``score`` (log10 probability of the words and the end
+    under the tree; a word that it lacks is spelled). Null and empty texts have the end
     token alone. Ids must be unique.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.tree, model.common, model.n_texts))
+    novel = float(np.log10(max(1, model.n_distinct) / max(1, model.n_tokens + model.n_distinct)))
+    shared = documents.sparkSession.sparkContext.broadcast((model.tree, model.common, model.cells, model.longest, novel, model.n_texts))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(_score(shared), f"id {kind}, key long, n_tokens long, n_known long, base double, score double")
+    rows = texts.mapInArrow(_score(shared), f"id {kind}, key long, word boolean, n_tokens long, n_known long, base double, score double")
     # A text's own row needs no frequency; its id spreads it over the join's partitions.
-    rows = rows.withColumns({"word": F.col("key").isNotNull(), "key": F.coalesce("key", F.xxhash64("id"))})
-    joined = rows.join(model.words, "key", "left")
+    rows = rows.withColumns({"own": F.col("key").isNull(), "key": F.coalesce("key", F.xxhash64("id"))})
+    joined = rows.join(model.sequences.select("key", "n", "value"), "key", "left")
     rare = F.when(F.col("word"), F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))
     known = F.when(F.col("word"), F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))
+    score = F.when(F.col("own"), F.col("score")).otherwise(F.coalesce("value", "score"))
     scale = float(np.log10(model.n_tokens + 0.1 * (model.n_distinct + 1)))
     return (
         joined.groupBy("id")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"), F.sum(rare).alias("base"), F.sum("score").alias("score"))
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"), F.sum(rare).alias("base"), F.sum(score).alias("score"))
         .select(F.col("id").alias(id_column), "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")
     )

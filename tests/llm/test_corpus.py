@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -169,6 +170,30 @@ def test_likelihoods_follow_their_formulas(documents, texts):
     assert abs(chances.sum(1) - 1).max() < 1e-5
 
 
+def test_likelihoods_learn_word_sequences_however_large_the_corpus(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(300)]
+    filler = [" ".join(rng.choices(words, k=200)) for _ in range(400)]
+    phrase = " ".join(words[:12])
+    mixed = " ".join(rng.sample(words[:12], 12))
+    asked = spark.createDataFrame([(1, phrase), (2, mixed)], "doc_id long, text string")
+    for size in (40, 400):
+        table = spark.createDataFrame(list(enumerate([*filler[:size], *[phrase] * 5])), "doc_id long, text string")
+        model = train_text_model(table, common_words=50)
+        found = collected(score_texts(asked, model))
+        assert found[1].base_score == pytest.approx(found[2].base_score)
+        assert found[1].score > found[2].score + 5
+
+
+def test_chances_of_all_texts_sum_to_one(spark):
+    texts = ["a b c", "a b d", "a b c", "b a", "c a b c"] * 50
+    model = train_text_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    every = [" ".join(x) for n in range(7) for x in product("abcd", repeat=n)]
+    found = score_texts(spark.createDataFrame(list(enumerate(every)), "doc_id long, text string"), model)
+    # What is missing are longer texts and those with other words.
+    assert 0.95 < sum(10**r.score for r in found.collect()) <= 1
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "le la est une maison rouge", "bb": "der die ist ein haus rot"}
     rng = random.Random(1)

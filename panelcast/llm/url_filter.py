@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -35,10 +36,13 @@ def _count(strict: Sequence[str], soft: Sequence[str]):
         for batch in batches:
             found = []
             for url in batch.column("url").to_pylist():
-                text = re.split("[?#]", url or "", maxsplit=1)[0].lower()
+                address = re.split("[?#]", url or "", maxsplit=1)[0].lower()
+                text = address + unquote((url or "").lower()[len(address) :])
                 hits = (set(), set())
                 for end, (kind, word) in terms.iter(text) if len(terms) else ():
                     start = end - len(word) + 1
+                    if not kind and start >= len(address):
+                        continue
                     if not (start and text[start - 1].isalnum()) and not text[end + 1 : end + 2].isalnum():
                         hits[kind].add(word)
                 found.append(hits)
@@ -66,8 +70,9 @@ def filter_urls(
     """Judge every url by host rules, and by its words where none applies.
 
     A rule is (host, path, verdict): it fits the host and its subdomains if the url's path
-    starts with the rule's path; of several, the longest decides. Other urls are searched, up to their query,
-    for all terms of both lists at once. A term counts only between characters that are
+    starts with the rule's path; of several, the longest decides. Other urls are searched
+    for all terms of both lists at once; soft terms count only before the query, where tracking
+    parameters begin, strict ones also in the decoded query and fragment. A term counts only between characters that are
     neither letters nor digits. One strict term or ``soft_hits`` different soft terms block.
 
     Returns the id, ``host`` (A-Z lower-cased), ``path``, ``rule`` (the one that decided, or

@@ -222,6 +222,12 @@ def test_url_rules_come_before_words(spark):
     }
 
 
+def test_strict_words_block_in_queries_too(spark):
+    urls = ["http://a.net/?q=porn", "http://a.net/go?url=http%3A%2F%2Fcasino.net", "http://a.net/#xxx", "http://a.net/free?x=bonus&ads=win", "http://a.net/?q=occasion"]
+    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r.page_id: r.verdict for r in found} == {0: "block", 1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert not near_duplicates(none).count() and not remove_repeats(none).count() and not dedup_lines(none).count()

@@ -58,6 +58,18 @@ TEMPLATES = {
         "This software is proprietary and confidential. Unauthorized copying of this file is strictly prohibited.",
     ),
 }
+# How a notice names its licence. A template with such a name only agrees with text that has one too.
+NAMES = {
+    "Apache-2.0": ("apache license version 2 0", "apache org licenses license 2 0"),
+    "BSD": ("bsd license", "bsd style license"),
+    "CC-BY": ("attribution 4 0", "cc by 4 0"),
+    "CC-BY-NC": ("attribution noncommercial 4 0", "cc by nc 4 0"),
+    "CC-BY-SA": ("attribution sharealike 4 0", "cc by sa 4 0"),
+    "GPL": ("gnu general public license",),
+    "MIT": ("mit license",),
+    "MPL-2.0": ("mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla org mpl 2 0"),
+    "Proprietary": (),
+}
 UNKNOWN = "unknown"
 
 FEATURES = 1 << 14
@@ -69,7 +81,7 @@ BACKGROUND_PIECES = 6000
 VARIANTS = 40
 # Share of background pieces that may pass for a licence before templates are compared.
 FALSE_ALARMS = 0.002
-# Share of a template's word pairs that a piece must hold.
+# Share of a template's word pairs that the text around a piece must hold.
 AGREEMENT = 0.8
 
 
@@ -92,17 +104,54 @@ def _tokens(text: str) -> list[str]:
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
 
 
-def agreement(piece: str, family: str) -> float:
-    """The largest share of a template's word pairs that the piece holds, over the family's templates."""
-    words = _tokens(piece)
-    pairs = set(zip(words, words[1:], strict=False))
-    best = 0.0
-    for template in TEMPLATES[family]:
-        own = _tokens(template)
-        # A long template may be cut by the end of a piece.
-        own = set(zip(own[: PIECE // 2], own[1 : PIECE // 2], strict=False))
-        best = max(best, len(own & pairs) / len(own))
-    return best
+def _pairs(words: list[str]) -> list[tuple[str, str]]:
+    return list(zip(words, words[1:], strict=False))
+
+
+def _named(words: list[str], family: str) -> bool:
+    text = f" {' '.join(words)} "
+    return any(f" {name} " in text for name in NAMES[family])
+
+
+# Word pairs of each template, and whether it names its licence.
+_WORDINGS = {f: [(frozenset(_pairs(_tokens(t))), _named(_tokens(t), f)) for t in own] for f, own in TEMPLATES.items()}
+# The same for the first and the last words of each template, which a piece may hold alone.
+_PARTS = [frozenset(part) for own in TEMPLATES.values() for t in own for part in (_pairs(_tokens(t))[: PIECE // 2 - 1], _pairs(_tokens(t))[1 - PIECE // 2 :])]
+LONGEST = max(len(_tokens(t)) for own in TEMPLATES.values() for t in own)
+
+
+def agreement(words: list[str], family: str) -> tuple[float, int]:
+    """The largest share of a whole template's word pairs that a stretch of the words holds, and where it starts.
+
+    A stretch is a quarter longer than the template, for words put in. It holds nothing of a
+    template that names its licence if it does not name it as well.
+    """
+    pairs = _pairs(words)
+    best, place = 0.0, 0
+    for own, named in _WORDINGS[family]:
+        length = len(own) + len(own) // 4
+        for start in (i for i, pair in enumerate(pairs) if pair in own):
+            share = len(own.intersection(pairs[start : start + length])) / len(own)
+            if share > best and (not named or _named(words[start : start + length + 1], family)):
+                best, place = share, start
+    return best, place
+
+
+def _resembles(piece: str) -> bool:
+    """Whether a piece holds half of the beginning or the end of any template."""
+    pairs = set(_pairs(_tokens(piece)))
+    return any(2 * len(part & pairs) >= len(part) for part in _PARTS)
+
+
+def _paragraphs(words: Words) -> np.ndarray:
+    """The number of each paragraph's first word, and the end.
+
+    Every line is a paragraph.
+    """
+    lines = np.concatenate([[0], np.cumsum(words.data == 0x0A)])[words.starts]
+    first = np.diff(lines, prepend=0) > 0
+    first[words.first[:-1][words.counts > 0]] = True
+    return np.append(np.flatnonzero(first), len(words))
 
 
 @dataclass
@@ -117,10 +166,10 @@ def _examples(background: list[str], rng: np.random.Generator) -> list[tuple[int
     """Template variants, some with a word missing and most within other text, and plain background pieces."""
     pieces = []
     for text in background:
-        for line in text.split("\n"):
-            words = line.split()
+        for paragraph in text.split("\n"):
+            words = paragraph.split()
             pieces += [" ".join(words[i : i + PIECE]) for i in range(0, len(words), PIECE)]
-    pieces = [p for p in pieces if p and max(agreement(p, f) for f in TEMPLATES) < 0.5] or ["text"]
+    pieces = [p for p in pieces if p and not _resembles(p)] or ["text"]
     rng.shuffle(pieces)
     pieces = pieces[:BACKGROUND_PIECES]
     rows = [(0, p) for p in pieces]
@@ -179,23 +228,22 @@ def find_licenses(documents: DataFrame, model: LicenseModel, id_column: str = "d
     """Find licence notices in every paragraph (line) of every whole text.
 
     A piece of a paragraph belongs to the family with the highest probability if that reaches
-    the model's threshold, and is unknown otherwise. A family found is confirmed if the piece
-    holds most of the wording of one of its templates.
+    the model's threshold, and is unknown otherwise. A family found is confirmed if the
+    paragraph holds, around the piece, most of the wording of one of its whole templates.
 
     Returns the id, ``n_pieces`` and ``licenses``: for each family found in the text its highest
     ``probability``, the best ``agreement`` with a template, ``confirmed`` and the number of the
-    ``line`` where it agrees best. Null and empty texts have no pieces.
+    ``line`` where the wording that agrees best starts. Null and empty texts have no pieces.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    breaks = np.ones(256, bool)
-    breaks[0x0A] = False
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in slices(batches, "text", 1 << 20):
             data, texts = utf8(batch.column("text"))
-            words, lines = Words(LOWER[data], texts, ALPHANUMERIC), Words(data, texts, breaks)
-            start, end = _pieces(words, np.append(np.searchsorted(words.starts, lines.starts), len(words)))
+            words = Words(LOWER[data], texts, ALPHANUMERIC)
+            paragraphs = _paragraphs(words)
+            start, end = _pieces(words, paragraphs)
             single, pair = _features(words)
             total = np.zeros((len(words) + 1, len(model.families)))
             np.cumsum(model.weights[single] + model.weights[pair], 0, np.float64, out=total[1:])
@@ -207,9 +255,11 @@ def find_licenses(documents: DataFrame, model: LicenseModel, id_column: str = "d
             found: list[dict] = [{} for _ in range(batch.num_rows)]
             for i in hits.tolist():
                 row, name = int(text[start[i]]), model.families[family[i]]
-                piece = data[words.starts[start[i]] : words.ends[last[i]]].tobytes().decode()
-                same, chance = agreement(piece, name), float(chances[i, family[i]])
-                line = int(np.count_nonzero(data[texts[row] : words.starts[start[i]]] == 0x0A))
+                paragraph = np.searchsorted(paragraphs, start[i], "right")
+                a, b = max(paragraphs[paragraph - 1], start[i] - LONGEST), min(paragraphs[paragraph], end[i] + LONGEST)
+                around = [words.data[x:y].tobytes().decode() for x, y in zip(words.starts[a:b].tolist(), words.ends[a:b].tolist(), strict=True)]
+                (same, place), chance = agreement(around, name), float(chances[i, family[i]])
+                line = int(np.count_nonzero(data[texts[row] : words.starts[a + place]] == 0x0A))
                 before = found[row].get(name, {"family": name, "probability": 0.0, "agreement": -1.0})
                 best = {"agreement": same, "line": line} if same > before["agreement"] else {}
                 found[row][name] = before | best | {"probability": max(chance, before["probability"])}

@@ -11,7 +11,7 @@ import pytest
 
 from panelcast.llm.contamination import find_passages, without_passages, words_covered
 from panelcast.llm.language import identify_language, train_languages
-from panelcast.llm.licenses import find_licenses, train_licenses
+from panelcast.llm.licenses import agreement, find_licenses, train_licenses
 from panelcast.llm.line_dedup import dedup_lines
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.packing import Plan, pack
@@ -212,6 +212,12 @@ def test_licences_are_found_within_other_text(spark, documents):
     assert named == {1: [("MIT", 1)], 2: [], 3: [], 4: [("Apache-2.0", 0)]}
 
 
+def test_other_licences_in_the_same_words_do_not_agree():
+    text = "this program is free software you can redistribute it and or modify it under the terms of the "
+    assert agreement((text + "artistic license 2 0").split(), "GPL")[0] < 0.8
+    assert agreement((text + "gnu general public license as published by the free software foundation").split(), "GPL")[0] == 1
+
+
 def test_url_rules_come_before_words(spark):
     urls = ["http://A.Casino.org/x", "http://casino.net/", "http://occasion.net/casinos1", "http://free.net/bonus", "http://free.net/a?x=bonus", None, "casino", "http://b.org"]
     rules = [("org", "/", "allow"), ("casino.org", "/x", "block")]

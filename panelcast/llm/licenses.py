@@ -146,10 +146,10 @@ def _resembles(piece: str) -> bool:
 def _paragraphs(words: Words) -> np.ndarray:
     """The number of each paragraph's first word, and the end.
 
-    Every line is a paragraph.
+    A line without words, be it empty or a bare comment mark, ends a paragraph.
     """
     lines = np.concatenate([[0], np.cumsum(words.data == 0x0A)])[words.starts]
-    first = np.diff(lines, prepend=0) > 0
+    first = np.diff(lines, prepend=0) > 1
     first[words.first[:-1][words.counts > 0]] = True
     return np.append(np.flatnonzero(first), len(words))
 
@@ -166,7 +166,7 @@ def _examples(background: list[str], rng: np.random.Generator) -> list[tuple[int
     """Template variants, some with a word missing and most within other text, and plain background pieces."""
     pieces = []
     for text in background:
-        for paragraph in text.split("\n"):
+        for paragraph in re.split(r"\n[^0-9A-Za-z\x80-\U0010ffff]*\n", text):
             words = paragraph.split()
             pieces += [" ".join(words[i : i + PIECE]) for i in range(0, len(words), PIECE)]
     pieces = [p for p in pieces if p and not _resembles(p)] or ["text"]
@@ -225,7 +225,9 @@ def _chances(scores: np.ndarray) -> np.ndarray:
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Find licence notices in every paragraph (line) of every whole text.
+    """Find licence notices in every paragraph of every whole text.
+
+    A paragraph may run over many lines, with or without comment marks; a line without words ends it.
 
     A piece of a paragraph belongs to the family with the highest probability if that reaches
     the model's threshold, and is unknown otherwise. A family found is confirmed if the

@@ -218,6 +218,29 @@ def test_other_licences_in_the_same_words_do_not_agree():
     assert agreement((text + "gnu general public license as published by the free software foundation").split(), "GPL")[0] == 1
 
 
+def test_wrapped_licences_are_found_and_others_not_taken_for_them(spark, documents):
+    # File headers made up for the test, in the usual wordings.
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful.
+ */"""
+    bsd = """# Copyright (c) 2020, Somebody
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    artistic = "This program is free software; you can redistribute it and/or modify it under the terms of the Artistic License 2.0"
+    lesser = gpl.replace("GNU General", "GNU Lesser General")
+    rows = list(enumerate([gpl, bsd, artistic, lesser]))
+    found = collected(find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), train_licenses(documents)))
+    named = {i: [(x.family, x.line) for x in r.licenses if x.confirmed] for i, r in found.items()}
+    assert named == {0: [("GPL", 1)], 1: [("BSD", 2)], 2: [], 3: []}
+
+
 def test_url_rules_come_before_words(spark):
     urls = ["http://A.Casino.org/x", "http://casino.net/", "http://occasion.net/casinos1", "http://free.net/bonus", "http://free.net/a?x=bonus", None, "casino", "http://b.org"]
     rules = [("org", "/", "allow"), ("casino.org", "/x", "block")]

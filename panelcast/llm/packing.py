@@ -7,72 +7,32 @@ documents there are, and Spark then gives every piece its place in the plan.
 
 from __future__ import annotations
 
-import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.byte_pairs import load
 from panelcast.llm.words import Words, slices, utf8
 from panelcast.session import checkpoint_root
 
 CAPACITY = 4096
 
 
-class WordCodes:
-    """Token ids of words, kept from one slice to the next until there are too many.
-
-    The tokenizer never joins letters across white space, so a text's ids are its words' ids.
-    """
-
-    def __init__(self, tokenizer_file: str, limit: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and where each word's ids start (one more entry for the end)."""
-        hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.words) > self.limit:
-            self._forget()
-        # A search in the sorted known words is much cheaper than building a table of them for each slice.
-        new = np.flatnonzero(np.searchsorted(self.words, hashes) == np.searchsorted(self.words, hashes, "right"))
-        raw = words.data.tobytes()
-        texts = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)]
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, coded), np.int64, len(coded))
-        order = np.argsort(known := np.concatenate([self.words, hashes[new]]))
-        self.words = known[order]
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(size.sum()))])
-        at = np.searchsorted(self.words, hashes)[word]
-        count = self.size[at]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        return self.ids[np.arange(ends[-1]) + np.repeat(self.begin[at] - ends[:-1], count)], ends
-
-
 def _tokenize(tokenizer_file: str, end_id: int, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        codes = WordCodes(tokenizer_file)
+        pairs = load(tokenizer_file)
         for batch in slices(batches, "text"):
             words = Words(*utf8(batch.column("text")))
-            ids, ends = codes.of(words)
+            ids, ends = pairs.encode(words)
             bounds = ends[words.first]
             rows = []
             for row in range(batch.num_rows):
-                own = np.append(ids[bounds[row] : bounds[row + 1]], np.uint32(end_id)).astype("<u4")
+                own = np.append(ids[bounds[row] : bounds[row + 1]], end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), capacity)):
                     part = own[start : start + capacity]
                     rows.append((row, piece, start, len(part), zlib.crc32(part.tobytes())))
@@ -94,10 +54,6 @@ class Plan:
         self._reduce()
         self._best_fit()
 
-    def _largest(self, limit: int, besides: int = 0) -> int:
-        """The largest length left that fits ``limit``, not counting one piece of length ``besides``."""
-        return max((k for k, n in self.left.items() if k <= limit and n > (k == besides)), default=0)
-
     def _take(self, lengths: tuple[int, ...]) -> None:
         """Fix as many sequences with these lengths as there are pieces for."""
         need = {k: lengths.count(k) for k in lengths}
@@ -109,25 +65,29 @@ class Plan:
                 del self.left[k]
 
     def _reduce(self) -> None:
-        """Fix sets that dominate every other set with the same longest piece.
+        """Fix sets that dominate every other set holding the same piece.
 
-        The longest piece alone, if nothing fits beside it; with the largest partner, if that
-        fills the sequence or if no two pieces fit beside it. Some best packing holds these
-        sets, so fixing them loses nothing. The search ends at the first longest piece
-        without such a set.
+        From the longest piece to the shortest: the piece alone, if nothing fits beside it; with the
+        largest partner, if that fills the sequence or if no two pieces fit beside it. Some best packing
+        holds these sets, so fixing them loses nothing. A piece without such a set stays for the best fit.
         """
-        while self.left:
-            longest = max(self.left)
-            room = self.capacity - longest
-            partner = self._largest(room, longest)
-            if not partner:
-                self._take((longest,))
-                continue
-            smallest = [k for k in sorted(self.left)[:3] for _ in range(min(2, self.left[k] - (k == longest)))][:2]
-            if partner == room or len(smallest) < 2 or sum(smallest) > room:
-                self._take((longest, partner))
-            else:
-                return
+        lengths = sorted(self.left)
+        for length in reversed(lengths.copy()):
+            room = self.capacity - length
+            while length in self.left:
+                alone = self.left[length] == 1
+                fits = bisect_right(lengths, room)
+                fits -= alone and fits > 0 and lengths[fits - 1] == length
+                partner = lengths[fits - 1] if fits else 0
+                if not partner:
+                    self._take((length,))
+                else:
+                    smallest = [k for k in lengths[:3] for _ in range(min(2, self.left[k] - (k == length)))][:2]
+                    if partner != room and len(smallest) == 2 and sum(smallest) <= room:
+                        break
+                    self._take((length, partner))
+                for k in {length, partner} - self.left.keys() - {0}:
+                    del lengths[bisect_right(lengths, k) - 1]
 
     def _best_fit(self) -> None:
         """Place the rest from long to short, each piece where the least room is left."""

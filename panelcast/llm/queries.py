@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.byte_pairs import decode_ids, encode_texts
 from panelcast.llm.contamination import find_passages, words_covered
 from panelcast.llm.language import identify_language, train_languages
 from panelcast.llm.licenses import find_licenses, train_licenses
@@ -81,9 +82,22 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 4096 tokens."""
-    return pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(read(spark, folder, "documents"), tokenizer_file())
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ids = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), tokenizer_file())
+    ids = ids.select("row.doc_id", "n_tokens", "ids")
+    return decode_ids(ids, tokenizer_file()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

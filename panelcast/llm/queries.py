@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.byte_pairs import decode_ids, encode_texts
 from panelcast.llm.contamination import find_passages, words_covered
+from panelcast.llm.hard_negatives import mine_negatives, quantised
 from panelcast.llm.language import identify_language, train_languages
 from panelcast.llm.licenses import find_licenses, train_licenses
 from panelcast.llm.line_dedup import dedup_lines
@@ -128,3 +129,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     confirmed = F.filter("licenses", lambda x: x["confirmed"])
     best = F.array_max(F.transform(confirmed, lambda x: F.struct(x["agreement"], x["probability"], x["family"].alias("family"))))
     return found.select("doc_id", "n_pieces", best["family"].alias("license"), "licenses")
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh one's label is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), quantised(F.col("embedding"), 256).alias("vector"))
+    return mine_negatives(vectors, F.col("id") % 100 == 0)

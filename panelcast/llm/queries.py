@@ -18,6 +18,7 @@ from panelcast.llm.licenses import find_licenses, train_licenses
 from panelcast.llm.line_dedup import dedup_lines
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.packing import pack
+from panelcast.llm.phrases import mine_phrases
 from panelcast.llm.quality import judge_lines
 from panelcast.llm.substrings import remove_repeats
 from panelcast.llm.text_model import score_texts, train_text_model
@@ -136,3 +137,8 @@ def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), quantised(F.col("embedding"), 256).alias("vector"))
     return mine_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return mine_phrases(read(spark, folder, "documents"))

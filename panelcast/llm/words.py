@@ -7,6 +7,8 @@ UTF-8 bytes of all texts of a slice at once.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -34,8 +36,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 
+def give_back() -> None:
+    """Return freed memory to the system: a Python worker lives on after its task, beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into row ranges whose ``column`` holds about ``limit`` bytes; a longer text stands alone."""
+    try:
+        yield from _slices(batches, column, limit)
+    finally:
+        give_back()
+
+
+def _slices(batches: Iterable[pa.RecordBatch], column: str | int, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -25,6 +25,7 @@ WORD_BYTES = ~(BREAKS | byte_table((0x20, 0x20), (0x09, 0x09)))
 NUMBER_BITS = 21
 SHARD_WORDS = (1 << NUMBER_BITS) - 2
 SHARD_BYTES = 8 << 20
+SHARES = 64
 
 
 def ranges(first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
@@ -251,7 +252,10 @@ def _ranked(counts: DataFrame, covered_percent: int, top: int) -> DataFrame:
     three = three.join(pair(1, 2), ["lang", "w1", "w2"]).join(pair(2, 3), ["lang", "w2", "w3"])
     three = three.select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", F.least(cut("n1", "n23", 1), cut("n12", "n3", 2)).alias("cut"))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = two.unionByName(three).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The first of each share hold the first of all, so no task has to sort all phrases of a language.
+    best = two.unionByName(three).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     total = counts.where("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -1,6 +1,6 @@
 """Reference SQL of the vintage jobs."""
 
-from panelcast.plans.sql_common import GROWTH, MONTHLY, with_
+from panelcast.plans.sql_common import GROWTH, MONTHLY, VALID, with_
 
 STEP_BACK_SQL = with_(
     MONTHLY,
@@ -45,3 +45,13 @@ SELECT w.origin, w.entity_id, CAST(w.origin - INTERVAL 209 MONTH AS DATE) AS win
        coalesce(q.n_quarters, 0) AS n_quarters
 FROM w LEFT JOIN q USING (origin, entity_id)""",
 )
+
+# Every value of a key with the span in which it was the known one.
+OBSERVATION_VINTAGES_SQL = with_(
+    VALID,
+    """
+, r AS (SELECT entity_id, series_id, date, released_at, max(value) AS value FROM valid GROUP BY ALL)
+SELECT entity_id, series_id, date, row_number() OVER w - 1 AS revision, value, released_at AS known_from,
+       lead(released_at) OVER w AS known_to
+FROM r WINDOW w AS (PARTITION BY entity_id, series_id, date ORDER BY released_at)""",
+)

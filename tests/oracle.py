@@ -23,7 +23,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_scalar(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -95,7 +95,8 @@ def assert_same(spark_df, sql: str, root: str, keys, rtol: float = 1e-7, atol: f
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     keys = list(keys)
     for frame in (got, want):
-        frame["_k"] = [repr(t) for t in zip(*[frame[k] for k in keys])]
+        # A whole-number column with nulls arrives as floats.
+        frame["_k"] = [repr(tuple(int(v) if isinstance(v, float) and v.is_integer() else v for v in t)) for t in zip(*[frame[k] for k in keys])]
     assert got["_k"].is_unique, "job keys not unique"
     got = got.sort_values("_k").reset_index(drop=True)
     want = want.sort_values("_k").reset_index(drop=True)

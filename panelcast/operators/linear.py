@@ -129,12 +129,13 @@ def iterate_ar(coef: Column, recent: Column, steps: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), steps), init, step, lambda acc: acc["out"])
 
 
-def ar_edge_fill(monthly: DataFrame, min_values: int = 10) -> DataFrame:
+def ar_edge_fill(monthly: DataFrame, min_values: int = 10, end_month: Column | None = None) -> DataFrame:
     """Fill each indicator's trailing months by iterated AR forecasts up to its entity's end month.
 
     ``monthly`` holds entity_id, series_id, month, value, ar_lag. The order is the
     catalog lag, or the Akaike choice when the catalog has none. The end month is the
-    entity's latest monthly month completed to its quarter plus one quarter.
+    entity's latest monthly month completed to its quarter plus one quarter, or
+    ``end_month``, an expression of the entity.
     Returns entity_id, series_id, month, filled, ar_lag.
     """
     keys = ["entity_id", "series_id"]
@@ -143,9 +144,8 @@ def ar_edge_fill(monthly: DataFrame, min_values: int = 10) -> DataFrame:
     chosen = ar_aic(d.filter(F.col("ar_lag").isNull()), keys, min_values).select(*keys, F.col("chosen_lag").alias("aic_lag"))
     d = d.join(chosen, keys, "left").withColumn("p", F.coalesce(F.col("ar_lag"), F.col("aic_lag")).cast("int"))
     coef = fit_ar(d, keys, "p")
-    ends = base.groupBy("entity_id").agg(F.max("month").alias("mx")).select(
-        "entity_id", F.add_months(F.col("mx"), months_to_complete(F.col("mx"))).alias("end_month")
-    )
+    last = F.add_months(F.col("mx"), months_to_complete(F.col("mx"))) if end_month is None else end_month
+    ends = base.groupBy("entity_id").agg(F.max("month").alias("mx")).select("entity_id", last.alias("end_month"))
     last = d.filter(F.col("pos") == F.col("n_values")).select(
         *keys, "p", F.col("month").alias("last_month"),
         F.array(F.col("value"), *[F.coalesce(F.col(f"l{k}"), F.lit(0.0)) for k in range(1, MAX_AR_LAG)]).alias("recent"),

@@ -169,8 +169,10 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
             best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
             if len(names) > 1 and len(letters):
                 costs, row = model.word_costs(letters)
-                some = letters.has_letter
-                means = np.add.reduceat(costs[row].astype(np.float64), letters.first[:-1][some]) / letters.counts[some, None]
+                # Sums run from one text with words to the next, so texts without a letter take part until here.
+                some, worded = letters.has_letter, letters.counts > 0
+                sums = np.add.reduceat(costs[row].astype(np.float64), letters.first[:-1][worded])
+                means = sums[some[worded]] / letters.counts[some, None]
                 best[some] = means.argmin(1)
                 score[some] = 1 / (10 ** (means.min(1, keepdims=True) - means)).sum(1)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[best], pa.string()), pa.array(score)], names=["id", "lang_pred", "score"])

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.linalg import gram_aggs, t_stat_gram
 from panelcast.operators.bridge import differenced
+from panelcast.operators.clean import select_series
 from panelcast.operators.frequency import quarterly_aggregate
+from panelcast.operators.lasso import select_regressors
 from panelcast.operators.targets import target_growth
-from panelcast.operators.transform import zscore
+from panelcast.operators.transform import difference, zscore
 from panelcast.plans.common import Panel
 from panelcast.plans.forest import indicator_codes
 from panelcast.plans.models import indicator_monthly
@@ -89,6 +91,41 @@ def plug_in_lasso(d: DataFrame, codes: list[str], iterations: int = 2) -> list[t
     return rows
 
 
+def indicator_selection_by_entity(spark: SparkSession, root: str, exclude_newest: int = 21, high: str = "CRPA", low: str = "CRPB") -> DataFrame:
+    """Indicators and lags that drive each entity's target growth, ranked by |coef|.
+
+    Quarterly aggregates are differenced by their catalog order, and the two corporate yields
+    become their ``SPREAD``. Each series is standardised over the entity's quarters up to the
+    last one left when the newest ``exclude_newest`` target quarters are set aside, and enters at
+    lags 0 to 4 beside lags 1 to 4 of growth. Entities with fewer than ten complete quarters
+    have no rows.
+    """
+    p = Panel(spark, root)
+    target = select_series(p.catalog, target=True).select("series_id").first()
+    growth = target_growth(p.observations, p.catalog)
+    newest = Window.partitionBy("entity_id").orderBy(F.col("quarter").desc())
+    growth = growth.withColumn("newest", F.row_number().over(newest)).filter(F.col("newest") > exclude_newest)
+    last = growth.groupBy("entity_id").agg(F.max("quarter").alias("last"))
+
+    m = indicator_monthly(p, extra=("rule", "diff_order"))
+    orders = select_series(p.catalog, frequencies=("M",), target=False).select("series_id", F.coalesce("diff_order", F.lit(0)).alias("diff_order"))
+    q = quarterly_aggregate(m).join(orders, "series_id")
+    by_quarter = Window.partitionBy("entity_id", "series_id").orderBy("quarter")
+    d = difference(F.col("value"), F.lag("value", 1).over(by_quarter), F.lag("value", 2).over(by_quarter), F.col("diff_order"))
+    q = q.select("entity_id", "series_id", "quarter", d.alias("value"))
+    is_yield = F.col("series_id").isin(high, low)
+    signed = F.when(F.col("series_id") == low, -F.col("value")).otherwise(F.col("value"))
+    spread = q.filter(is_yield & F.col("value").isNotNull()).groupBy("entity_id", "quarter").agg(F.sum(signed).alias("value"), F.count("*").alias("n"))
+    spread = spread.filter(F.col("n") == 2).select("entity_id", F.lit("SPREAD").alias("series_id"), "quarter", "value")
+    q = q.filter(~is_yield).unionByName(spread).join(last, "entity_id").filter(F.col("quarter") <= F.col("last"))
+
+    period = (F.year("quarter") * 4 + F.quarter("quarter")).alias("period")
+    x = zscore(q, ["entity_id", "series_id"], "value").filter(F.col("z").isNotNull()).select("entity_id", "series_id", period, F.col("z").alias("value"))
+    code = target["series_id"] if target else ""
+    y = growth.filter(F.col("growth").isNotNull()).select("entity_id", F.lit(code).alias("series_id"), period, F.col("growth").alias("value"))
+    return x.unionByName(y).groupBy("entity_id").applyInPandas(select_regressors(code), "entity_id long, series_id string, lag int, coef double, rank int")
+
+
 def adf_critical_5pct(n: F.Column) -> F.Column:
     """MacKinnon's 5% critical value of the ADF test with a constant for sample size n."""
     return F.lit(-2.8621) - F.lit(2.738) / n - F.lit(8.36) / (n * n)

@@ -24,13 +24,14 @@ SYMBOLS = 10
 CAPITALS, LETTERS = 70, 20
 # A line of fewer words that ends without punctuation is a heading, a button or a menu entry.
 SHORT = 5
-# Boilerplate phrases count in lines of at most so many words.
-NOTICE = 40
-
-BOILERPLATE = (
-    "all rights reserved", "click here", "cookie policy", "cookies", "enable javascript", "javascript",
-    "log in", "lorem ipsum", "newsletter", "privacy policy", "sign up", "terms of service", "terms of use",
+# A line is boilerplate when such phrases fill this many percent of it, and one is a notice or two differ.
+PHRASES = 30
+NOTICES = (
+    "all rights reserved", "click here", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
+    "terms of service", "terms of use",
 )
+# Phrases that ordinary prose has as well.
+HINTS = ("cookies", "javascript", "log in", "newsletter", "sign up")
 
 NOISE = np.zeros(256, bool)
 NOISE[list(b"#*$%&|<>")] = True
@@ -45,7 +46,8 @@ CONTINUED = byte_table((0x80, 0xBF))
 
 
 def _judge(min_words: int, max_repeated: int, max_lost: int):
-    phrases = re.compile(rb"\b(?:" + b"|".join(re.escape(p.encode()) for p in BOILERPLATE) + rb")\b")
+    phrases = re.compile(rb"\b(?:" + b"|".join(re.escape(p.encode()) for p in NOTICES + HINTS) + rb")\b")
+    number = {p.encode(): i for i, p in enumerate(NOTICES + HINTS)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -79,16 +81,20 @@ def _judge(min_words: int, max_repeated: int, max_lost: int):
             upper, lower = total("upper", byte_table((0x41, 0x5A)), *spans), total("lower", byte_table((0x61, 0x7A)), *spans)
             last = words.ends[np.searchsorted(words.starts, spans[1]) - 1] - 1 if len(words) else spans[0]
             unended = ~ENDINGS[data[last]] if len(data) else last < 0
-            found = np.array([m.start() for m in phrases.finditer(LOWER[data].tobytes())], np.int64)
+            found = [(m.start(), m.end() - m.start(), number[m.group()]) for m in phrases.finditer(LOWER[data].tobytes())]
             notice = np.zeros(len(n_words), bool)
-            if len(found):
-                notice[np.searchsorted(spans[0], found, "right") - 1] = True
+            if found:
+                place, size, phrase = np.array(found).T
+                line = np.searchsorted(spans[0], place, "right") - 1
+                signs = np.unique(np.stack([line, phrase]), axis=1)
+                signs = np.bincount(signs[0], np.where(signs[1] < len(NOTICES), 2, 1), len(n_words))
+                notice = (signs >= 2) & (100 * np.bincount(line, size, len(n_words)) >= PHRASES * (spans[1] - spans[0]))
             failed = {
                 "punctuation": unended & (n_words < SHORT),
                 "navigation": 100 * total("separators", SEPARATORS, *spans) >= SEPARATED * n_words,
                 "noise": 100 * total("noise", NOISE, *spans) >= SYMBOLS * n_chars,
                 "shouting": (upper + lower >= LETTERS) & (100 * upper >= CAPITALS * (upper + lower)),
-                "boilerplate": notice & (n_words <= NOTICE),
+                "boilerplate": notice,
             }
             bad = np.logical_or.reduce(list(failed.values()))
             lost = np.bincount(line_text[bad], n_chars[bad], batch.num_rows)
@@ -121,7 +127,7 @@ def judge_lines(documents: DataFrame, text_column: str = "text", min_words: int
     """Judge every line of every text, remove the failing ones, and judge the document by what it lost.
 
     A line fails for a missing end mark (short lines), separators between its words, many
-    symbols, capitals throughout, or a boilerplate phrase. A document is kept if it has
+    symbols, capitals throughout, or boilerplate phrases that fill much of it. A document is kept if it has
     ``min_words`` words, no more than ``max_repeated`` percent of them lie in three-word
     windows found twice, and at most ``max_lost`` percent of its word characters are lost.
 

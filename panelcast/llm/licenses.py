@@ -21,15 +21,20 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Released under the BSD License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "CC-BY": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "Licensed under CC BY 3.0.",
     ),
     "CC-BY-NC": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -39,19 +44,38 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ),
+    "CC0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is dedicated to the public domain under the CC0 1.0 Universal Public Domain Dedication.",
+        "Released under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "Licensed under the MIT license.",
+        "SPDX-License-Identifier: MIT",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "SPDX-License-Identifier: MPL-2.0",
     ),
     "Proprietary": (
         "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher.",
@@ -60,14 +84,17 @@ TEMPLATES = {
 }
 # How a notice names its licence. A template with such a name only agrees with text that has one too.
 NAMES = {
-    "Apache-2.0": ("apache license version 2 0", "apache org licenses license 2 0"),
-    "BSD": ("bsd license", "bsd style license"),
-    "CC-BY": ("attribution 4 0", "cc by 4 0"),
+    "Apache-2.0": ("apache license version 2 0", "apache org licenses license 2 0", "identifier apache 2 0"),
+    "BSD": ("bsd license", "bsd style license", "identifier bsd"),
+    "CC-BY": ("attribution 4 0", "cc by 4 0", "attribution 3 0", "cc by 3 0"),
     "CC-BY-NC": ("attribution noncommercial 4 0", "cc by nc 4 0"),
     "CC-BY-SA": ("attribution sharealike 4 0", "cc by sa 4 0"),
-    "GPL": ("gnu general public license",),
-    "MIT": ("mit license",),
-    "MPL-2.0": ("mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla org mpl 2 0"),
+    "CC0": ("cc0 1 0",),
+    "GPL": ("gnu general public license", "identifier gpl"),
+    "ISC": ("isc license", "identifier isc"),
+    "LGPL": ("gnu lesser general public license", "identifier lgpl"),
+    "MIT": ("mit license", "identifier mit"),
+    "MPL-2.0": ("mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla org mpl 2 0", "identifier mpl 2 0"),
     "Proprietary": (),
 }
 UNKNOWN = "unknown"
@@ -162,7 +189,7 @@ class LicenseModel:
     threshold: float
 
 
-def _examples(background: list[str], rng: np.random.Generator) -> list[tuple[int, str]]:
+def _examples(background: list[str], most: int, rng: np.random.Generator) -> list[tuple[int, str]]:
     """Template variants, some with a word missing and most within other text, and plain background pieces."""
     pieces = []
     for text in background:
@@ -171,7 +198,7 @@ def _examples(background: list[str], rng: np.random.Generator) -> list[tuple[int
             pieces += [" ".join(words[i : i + PIECE]) for i in range(0, len(words), PIECE)]
     pieces = [p for p in pieces if p and not _resembles(p)] or ["text"]
     rng.shuffle(pieces)
-    pieces = pieces[:BACKGROUND_PIECES]
+    pieces = pieces[:most]
     rows = [(0, p) for p in pieces]
     for label, family in enumerate(TEMPLATES, 1):
         for template in TEMPLATES[family]:
@@ -186,18 +213,18 @@ def _examples(background: list[str], rng: np.random.Generator) -> list[tuple[int
     return rows
 
 
-def train_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", background_documents: int = BACKGROUND_DOCUMENTS) -> LicenseModel:
+def train_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", background_documents: int = BACKGROUND_DOCUMENTS, background_pieces: int = BACKGROUND_PIECES) -> LicenseModel:
     """Fit a multinomial logistic regression on hashed words and word pairs.
 
-    Its examples are the templates, varied and set among other text, and pieces of at most
-    ``background_documents`` documents, picked by a hash of the id, as the unknown class. A
+    Its examples are the templates, varied and set among other text, and as the unknown class at most
+    ``background_pieces`` pieces of at most ``background_documents`` documents, picked by a hash of the id. A
     fifth of the unknown pieces is held back to set the probability from which a licence counts.
     """
     spark = documents.sparkSession
     sample = documents.select(F.col(text_column).alias("text"), F.xxhash64(id_column).alias("order")).where("text is not null")
     picked = sample.select("order").orderBy("order").limit(background_documents).agg(F.max("order")).first()[0]
     background = [r.text for r in sample.where(F.col("order") <= F.lit(picked)).select("text").toLocalIterator()] if picked is not None else []
-    rows = _examples(sorted(background), np.random.default_rng(7))
+    rows = _examples(sorted(background), background_pieces, np.random.default_rng(7))
     words = Words(*(lambda d, t: (LOWER[d], t))(*utf8(pa.array([text for _, text in rows]))), ALPHANUMERIC)
     single, pair = _features(words)
     labels = np.array([label for label, _ in rows])

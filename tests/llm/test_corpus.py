@@ -238,7 +238,7 @@ def test_wrapped_licences_are_found_and_others_not_taken_for_them(spark, documen
     rows = list(enumerate([gpl, bsd, artistic, lesser]))
     found = collected(find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), train_licenses(documents)))
     named = {i: [(x.family, x.line) for x in r.licenses if x.confirmed] for i, r in found.items()}
-    assert named == {0: [("GPL", 1)], 1: [("BSD", 2)], 2: [], 3: []}
+    assert named == {0: [("GPL", 1)], 1: [("BSD", 2)], 2: [], 3: [("LGPL", 1)]}
 
 
 def test_url_rules_come_before_words(spark):

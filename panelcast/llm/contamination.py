@@ -14,7 +14,7 @@ from panelcast.llm.rows import carried
 from panelcast.llm.words import ALPHANUMERIC, LOWER, Words, covered, cut, slices, utf8
 
 WINDOW = 10
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 # Benchmark texts searched for in one pass over the documents, in bytes.
 BLOCK_BYTES = 64 << 20
 

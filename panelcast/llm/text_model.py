@@ -14,11 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.tallies import PACKS, Tally, add_up, merge, pack, unpack
 from panelcast.llm.words import LOWER, Words, slices, utf8
-from panelcast.session import checkpoint_root
+from panelcast.session import brief_shuffles, checkpoint_root
 
 DEPTH = 5
 # Contexts of bytes are considered from this probability on, so no depth has more than its inverse.
@@ -37,10 +39,15 @@ LEAST_COUNT = 2
 DISCOUNT = 0.75
 # 64-bit cells of the table that tells most sequences outside the tree without a join.
 CELLS = 1 << 21
+# Parts in which the table is filled.
+BLOCKS = 64
 TEXT_START, TEXT_END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC8A7F1B3)
 END = 0x0A
 LANE = 512
-KEPT = 2_000_000
+# Groups in which counts are added up, at least.
+SHARES = 256
+# Keys that a task looks up at once in the tree.
+ASKED = 1_000_000
 
 
 def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -68,41 +75,41 @@ def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, np.concatenate([[0], ends[last]]) + DEPTH
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of byte runs of ``DEPTH`` + 1 (kind 1), summed within the task."""
-    parts: tuple[list, list] = [], []
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for kind, found in enumerate(parts):
-            if found:
-                keys, n = _merge(found)
-                for i in range(0, len(keys), 100_000):
-                    part = slice(i, i + 100_000)
-                    yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(keys[part]), kind, np.int32)), "key": pa.array(keys[part].view(np.int64)), "n": pa.array(n[part])})
-                found.clear()
-
+    """Counts of words (kind 0) and of byte runs of ``DEPTH`` + 1 (kind 1)."""
+    # Runs with the same two bytes before the last one meet, and so do all that follow a longer context.
+    found, runs = Tally(0, SHARES), Tally(1, SHARES, lambda keys: keys >> np.uint64(8) & np.uint64(0xFFFF))
     for batch in slices(batches, "text"):
         data, texts = utf8(batch.column("text"))
         words = Words(LOWER[data], texts)
-        parts[0].append(np.unique(words.hashes(), return_counts=True))
+        yield from found.add(words.hashes())
         stream, first = token_stream(words)
         wide, run = stream.astype(np.uint64), np.zeros(len(stream) - DEPTH, np.uint64)
         for back in range(DEPTH + 1):
             run |= wide[DEPTH - back : len(stream) - back] << np.uint64(8 * back)
         lead = np.zeros(len(stream), bool)
         lead[(first[1:-1, None] - 1 - np.arange(DEPTH)).ravel()] = True
-        parts[1].append(np.unique(run[~lead[DEPTH:]], return_counts=True))
-        for found in parts:
-            if len(found) >= 8:
-                found[:] = [_merge(found)]
-        if max((len(found[0][0]) for found in parts), default=0) > KEPT:
-            yield from flush()
-    yield from flush()
+        yield from runs.add(run[~lead[DEPTH:]])
+    yield from found.flush()
+    yield from runs.flush()
+
+
+def _words_and_contexts(kind: int, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Words have depth -1. Bytes after a context of ``depth`` bytes come with the context's ``total``.
+
+    Contexts of less than two bytes are spread over the shares, so their total is not known here.
+    """
+    if not kind:
+        return {"depth": np.full(counts.shape[1], -1, np.int32), "key": counts[0], "n": counts[1], "total": counts[1]}
+    parts = []
+    for depth in range(DEPTH + 1):
+        own = merge([np.stack([counts[0] & np.uint64((1 << 8 * (depth + 1)) - 1), counts[1]])])
+        first = np.flatnonzero(np.concatenate([[True], own[0][1:] >> np.uint64(8) != own[0][:-1] >> np.uint64(8)]))
+        total = np.repeat(np.add.reduceat(own[1], first), np.diff(np.append(first, own.shape[1])))
+        # What is too rare within the share is so in all texts.
+        kept = total >= (LEAST_CONTEXT * counts[1].sum() if depth > 1 else 0)
+        parts.append((np.full(kept.sum(), depth, np.int32), *own[:, kept], total[kept]))
+    return dict(zip(("depth", "key", "n", "total"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 
 def _turn(size: int) -> int:
@@ -132,44 +139,57 @@ def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _cells(keys: DataFrame) -> np.ndarray:
-    cell = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(CELLS - 1)).alias("cell")
-    found = keys.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
-    out = np.zeros(CELLS, np.uint64)
-    out[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out
-
-
-def _count_sequences(size: int, shared):
+    """One bit for each key, at the place that its lowest bits name."""
+    size = CELLS * 64 // BLOCKS
+
+    def fill(table: pa.Table) -> pa.Table:
+        place = table.column("key").to_numpy() & (CELLS * 64 - 1)
+        bits = np.zeros(size, bool)
+        bits[place % size] = True
+        return pa.table({"block": pa.array([place[0] // size], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    block = F.shiftrightunsigned("key", size.bit_length() - 1).bitwiseAND(BLOCKS - 1).alias("block")
+    found = keys.select(block, "key").groupBy("block").applyInArrow(fill, "block int, bits binary").toArrow()
+    out = np.zeros((BLOCKS, size // 64), np.uint64)
+    for block, bits in zip(found.column("block").to_pylist(), found.column("bits"), strict=True):
+        out[block] = np.frombuffer(bits.as_py(), np.uint64)
+    return out.ravel()
+
+
+def _most_frequent(tree: DataFrame, most: int) -> DataFrame:
+    """The entries with the highest counts, at most so many; equal counts stay together."""
+    rows, least = 0, None
+    for n, entries in sorted(tree.groupBy("n").count().collect(), reverse=True):
+        if (rows := rows + entries) > most:
+            break
+        least = n
+    return tree.where(F.lit(False) if least is None else F.col("n") >= least)
+
+
+def _count_sequences(size: int, shares: int, shared):
     """Counts of all sequences of ``size`` words whose shorter parts may belong to the tree."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, ...]] = []
-
-        def merge() -> tuple[np.ndarray, ...]:
-            keys, context, shorter, n = map(np.concatenate, zip(*parts, strict=True))
-            keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-            return keys, context[first], shorter[first], np.bincount(place, n).astype(np.int64)
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            _, *columns = merge()
-            for i in range(0, len(columns[0]), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000].view(np.int64)) for x in columns], names=["context", "shorter", "n"])
-            parts.clear()
-
+        found = Tally(0, shares)
         for batch in slices(batches, "text"):
             data, texts = utf8(batch.column("text"))
             *_, (short, _), (keys, place) = sequences(Words(LOWER[data], texts), size)
             if shared:
                 held = _may_hold(shared.value, short)
                 place = place[held[place] & held[place + 1]]
-            found, first, n = np.unique(keys[place], return_index=True, return_counts=True)
-            parts.append((found, short[place[first]], short[place[first] + 1], n))
-            if len(parts) >= 8:
-                parts[:] = [merge()]
-                if len(parts[0][0]) > KEPT:
-                    yield from flush()
-        if parts:
-            yield from flush()
+            yield from found.add(keys[place], short[place + 1])
+        yield from found.flush()
+
+    return run
+
+
+def _repeated(size: int):
+    """The sequences that belong to the tree, with the two that lack the last and the first word."""
+
+    def run(_: int, counts: np.ndarray) -> dict[str, np.ndarray]:
+        key, shorter, n = counts[:, counts[2] >= LEAST_COUNT]
+        context, turn = key ^ shorter, np.uint64(_turn(size))
+        return {"key": key, "context": context >> turn | context << (np.uint64(64) - turn), "shorter": shorter, "n": n}
 
     return run
 
@@ -185,13 +205,11 @@ def _word_tree(texts: DataFrame, words: DataFrame, n_tokens: int, n_distinct: in
     level = words.unionByName(marks).withColumn("chance", F.col("n") / F.lit(float(n_tokens + n_distinct)))
     start = int(TEXT_START.view(np.int64))
     parts, shared = [level.select("key", "n", F.when(F.col("key") == start, 0.0).otherwise(F.log10("chance")).alias("value"), F.lit(1).alias("size"))], None
+    shares = SHARES + min(n_tokens // 500_000, 60_000)
     for size in range(2, context_words + 2):
-        counts = texts.mapInArrow(_count_sequences(size, shared), "context long, shorter long, n long")
-        counts = counts.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-        turned = F.shiftleft("context", _turn(size)).bitwiseOR(F.shiftrightunsigned("context", 64 - _turn(size)))
+        counts = add_up(texts.mapInArrow(_count_sequences(size, shares, shared), PACKS), _repeated(size), (3,), "key long, context long, shorter long, n long")
         counts = (
-            counts.withColumn("key", turned.bitwiseXOR(F.col("shorter")))
-            .join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
+            counts.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
             .join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
             .select("key", "context", "n", "total", "before")
             .checkpoint()
@@ -203,10 +221,12 @@ def _word_tree(texts: DataFrame, words: DataFrame, n_tokens: int, n_distinct: in
             .withColumn("rest", (F.col("total") - F.col("seen") + DISCOUNT * F.col("kinds")) / F.col("total"))
             .where(F.col("gain") + (F.col("total") - F.col("seen")) * F.log("rest") >= GAIN)
             .select("context", "rest")
+            .checkpoint()
         )
         level = counts.join(contexts, "context", "left").withColumn("chance", F.when(F.col("rest").isNull(), F.col("before")).otherwise(own + F.col("rest") * F.col("before")))
         value = F.when(F.col("rest").isNull(), 0.0).otherwise(F.log10(F.col("chance") / F.col("before") / F.col("rest")))
-        parts.append(level.select("key", "n", value.alias("value"), F.lit(size).alias("size")))
+        level = level.select("key", "n", "chance", value.alias("value"))
+        parts.append(level.where("value != 0").select("key", "n", "value", F.lit(size).alias("size")))
         parts.append(contexts.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("rest").alias("value"), F.lit(size - 1).alias("size")))
         if size <= context_words:
             shared = spark.sparkContext.broadcast(_cells(counts.select("key")))
@@ -306,6 +326,7 @@ class TextModel:
     n_distinct: int
     n_texts: int
     longest: int
+    n_sequences: int
 
 
 def train_text_model(documents: DataFrame, text_column: str = "text", common_words: int = COMMON_WORDS, context_words: int = CONTEXT_WORDS) -> TextModel:
@@ -318,89 +339,124 @@ def train_text_model(documents: DataFrame, text_column: str = "text", common_wor
     words, with contexts of up to ``context_words``, stays distributed.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col(text_column).alias("text"))
-    counts = texts.mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
-    words = counts.where("kind = 0").select("key", "n")
+    with brief_shuffles(documents.sparkSession):
+        return _train(documents.select(F.col(text_column).alias("text")), common_words, context_words)
+
+
+def _train(texts: DataFrame, common_words: int, context_words: int) -> TextModel:
+    counts = add_up(texts.mapInArrow(_count, PACKS), _words_and_contexts, (2, 2), "depth int, key long, n long, total long").checkpoint()
+    words = counts.where("depth = -1").select("key", "n")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = texts.count()
 
-    runs = counts.where("kind = 1")
-    least = LEAST_CONTEXT * (runs.agg(F.sum("n")).first()[0] or 0)
-    depths = F.array(*(F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("key")) for d in range(DEPTH + 1)))
-    # A context has at most 256 next bytes, so the window never holds more rows than that.
+    least = LEAST_CONTEXT * (counts.where("depth = 0").agg(F.sum("n")).first()[0] or 0)
+    # All bytes seen after less than two others: at most 65,792 rows.
     context = Window.partitionBy("depth", F.shiftrightunsigned("key", 8))
-    kept = (
-        runs.select(F.explode(depths).alias("at"), "n")
-        .groupBy("at.depth", "at.key")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("total", F.sum("n").over(context))
-        .where(F.col("total") >= least)
-        .select("depth", "key", "n")
-        .toArrow()
-    )
+    short = counts.where("depth in (0, 1)").groupBy("depth", "key").agg(F.sum("n").alias("n")).withColumn("total", F.sum("n").over(context))
+    kept = short.unionByName(counts.where("depth > 1")).where(F.col("total") >= least).select("depth", "key", "n").toArrow()
     tree = SuffixTree(kept.column("depth").to_numpy(), kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy())
     n_tokens, n_distinct = totals[0] + n_texts, totals[1] + (n_texts > 0)
     found = _word_tree(texts, words, n_tokens, n_distinct, n_texts, context_words)
-    top = [found.where(kind).orderBy(F.desc("n"), "key").limit(most).toArrow() for kind, most in (("size = 1", common_words), ("size > 1", COMMON_SEQUENCES))]
+    top = [_most_frequent(found.where(kind), most).toArrow() for kind, most in (("size = 1", common_words), ("size > 1", COMMON_SEQUENCES))]
     keys, n, value = (np.concatenate([t.column(c).to_numpy() for t in top]) for c in ("key", "n", "value"))
     order = np.argsort(keys := keys.view(np.uint64))
-    return TextModel(tree, found, (keys[order], n[order], value[order]), _cells(found.select("key")), n_tokens, n_distinct, n_texts, context_words + 1)
+    return TextModel(tree, found, (keys[order], n[order], value[order]), _cells(found.select("key")), n_tokens, n_distinct, n_texts, context_words + 1, found.count())
+
 
+def _score(shared, shares: int):
+    """Score texts as far as the shared part of the model goes; keys to look up in the rest are packed by share."""
 
-def _score(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, (common, frequency, value), cells, longest, novel, n_texts = shared.value
+        ids, sums, asked = [], [], []
 
         def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = np.minimum(np.searchsorted(common, keys), max(0, len(common) - 1))
             return at, common[at] == keys if len(common) else np.zeros(len(keys), bool)
 
+        def flush() -> Iterator[pa.RecordBatch]:
+            columns = np.concatenate(asked, axis=1)
+            columns = columns[:, np.argsort(columns[0])]
+            share = (columns[0] & np.uint64(shares - 1)).astype(np.uint16)
+            found, first = np.unique(share[order := np.argsort(share, kind="stable")], return_index=True)
+            # One row with the sums of all texts, then one for each share with the texts that ask it.
+            rows, texts = [pack(np.concatenate(sums, axis=1))], [np.arange(sum(map(len, ids)))]
+            for own in np.split(columns[:, order], first[1:], axis=1) if len(found) else []:
+                used, own[1] = np.unique(own[1], return_inverse=True)
+                rows.append(pack(own))
+                texts.append(used.astype(np.int64))
+            owners = pa.concat_arrays(ids).take(pa.array(np.concatenate(texts)))
+            ends = np.cumsum([0, *map(len, texts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([len(texts[0]) % shares, *found.tolist()], pa.int32()), pa.array([True] + [False] * len(found)), pa.array(rows, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), owners)],
+                names=["share", "own", "pack", "ids"],
+            )
+            for kept in (ids, sums, asked):
+                kept.clear()
+
         for batch in slices(batches, "text"):
             data, texts = utf8(batch.column("text"))
             words = Words(LOWER[data], texts)
             hashes, text = words.hashes(), words.text_of()
             at, known = look_up(hashes)
-            weight = np.log10(frequency[at[known]] + 0.1)
-            base = np.bincount(text[known], weight, batch.num_rows) + np.log10(n_texts + 0.1)
-            n_known = np.bincount(text[known], minlength=batch.num_rows) + (n_texts > 0)
             rare = np.flatnonzero(~known)
+            weight = np.full(len(words), np.log10(0.1))
+            weight[known] = np.log10(frequency[at[known]] + 0.1)
+            base = np.bincount(text, weight, batch.num_rows) + np.log10(n_texts + 0.1)
+            n_known = np.bincount(text[known], minlength=batch.num_rows) + (n_texts > 0)
             _, first, place = np.unique(hashes[rare], return_index=True, return_inverse=True)
             spelled = novel + tree.spell(words, rare[first])[place]
 
             # Without training texts nothing but the bytes' own tree knows the end mark.
             score = np.full(batch.num_rows, 0.0 if n_texts else float(tree.cost[tree.symbol[END]]))
+            score += np.bincount(text[rare], spelled, batch.num_rows)
             owner = np.repeat(np.arange(batch.num_rows), words.counts + 2)
             is_word = np.ones(len(owner), bool)
             is_word[words.first[:-1] + 2 * np.arange(batch.num_rows)] = False
             is_word[words.first[1:] + 2 * np.arange(batch.num_rows) + 1] = False
-            other_keys, other_text = [], []
+            before = np.uint64(sum(map(len, ids)))
+            asked.append(np.stack([hashes[rare], text[rare].astype(np.uint64) + before, spelled.view(np.uint64)]))
             for size, (keys, start) in enumerate(sequences(words, longest), 1):
                 keys, of = keys[start], owner[start]
                 at, found = look_up(keys)
                 score += np.bincount(of[found], value[at[found]], batch.num_rows)
                 left = ~found & _may_hold(cells, keys) & (~is_word if size == 1 else True)
-                other_keys.append(keys[left])
-                other_text.append(of[left])
-            other = np.concatenate(other_keys)
-
-            # One row for each text, then one for each of its rarer words and sequences.
-            own = np.arange(batch.num_rows)
-            row = np.concatenate([own, text[rare], *other_text])
-            none = np.zeros(len(row) - len(own))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(row)),
-                    pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(np.concatenate([hashes[rare], other]).view(np.int64))]),
-                    pa.array(np.repeat([False, True, False], [len(own), len(rare), len(other)])),
-                    *(pa.array(np.concatenate([x, none.astype(x.dtype)])) for x in (words.counts + 1, n_known, base)),
-                    pa.array(np.concatenate([score, spelled, np.zeros(len(other))])),
-                ],
-                names=["id", "key", "word", "n_tokens", "n_known", "base", "score"],
-            )
+                asked.append(np.stack([keys[left], of[left].astype(np.uint64) + before, np.zeros(left.sum(), np.uint64)]))
+            ids.append(batch.column("id"))
+            sums.append(np.stack([(words.counts + 1).astype(np.uint64), n_known.astype(np.uint64), base.view(np.uint64), score.view(np.uint64)]))
+            if sum(x.shape[1] for x in asked) > ASKED:
+                yield from flush()
+        if ids:
+            yield from flush()
 
     return run
 
 
+def _complete(asked: pa.Table, tree: pa.Table) -> pa.Table:
+    """Add what one share of the tree knows to the sums of the texts that ask it."""
+    keys = tree.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, n, value = keys[order], tree.column("n").to_numpy()[order], tree.column("value").to_numpy()[order]
+    sums = []
+    for own, data, texts in zip(*(asked.column(c) for c in ("own", "pack", "ids")), strict=True):
+        if own.as_py():
+            counts = unpack(data.as_py(), 4)
+            sums.append((*counts[:2].astype(np.int64), *counts[2:].view(np.float64)))
+            continue
+        key, text, spelled = unpack(data.as_py(), 3)
+        at = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
+        found = np.flatnonzero(keys[at] == key) if len(keys) else np.zeros(0, np.int64)
+        at, text, spelled = at[found], text[found].astype(np.int64), spelled.view(np.float64)[found]
+        # Words come with the cost of spelling them, which a known word does not have.
+        word = spelled != 0
+        total = lambda of, x: np.bincount(of, x, len(texts.values))
+        known = np.bincount(text[word], minlength=len(texts.values))
+        sums.append((np.zeros_like(known), known, total(text[word], np.log10(n[at[word]] + 0.1) - np.log10(0.1)), total(text, value[at] - spelled)))
+    sums.append((np.zeros(0, np.int64),) * 2 + (np.zeros(0),) * 2)
+    owners = pc.list_flatten(asked.column("ids"))
+    return pa.Table.from_arrays([owners, *(pa.array(np.concatenate(x)) for x in zip(*sums, strict=True))], names=["id", "n_tokens", "n_known", "base", "score"])
+
+
 def score_texts(documents: DataFrame, model: TextModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text with the tree and with the word frequencies.
 
@@ -414,16 +470,13 @@ def score_texts(documents: DataFrame, model: TextModel, id_column: str = "doc_id
     shared = documents.sparkSession.sparkContext.broadcast((model.tree, model.common, model.cells, model.longest, novel, model.n_texts))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(_score(shared), f"id {kind}, key long, word boolean, n_tokens long, n_known long, base double, score double")
-    # A text's own row needs no frequency; its id spreads it over the join's partitions.
-    rows = rows.withColumns({"own": F.col("key").isNull(), "key": F.coalesce("key", F.xxhash64("id"))})
-    joined = rows.join(model.sequences.select("key", "n", "value"), "key", "left")
-    rare = F.when(F.col("word"), F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))
-    known = F.when(F.col("word"), F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))
-    score = F.when(F.col("own"), F.col("score")).otherwise(F.coalesce("value", "score"))
+    shares = 1 << max(4, min(15, (model.n_sequences // 500_000).bit_length()))
+    asked = texts.mapInArrow(_score(shared, shares), f"share int, own boolean, pack binary, ids array<{kind}>")
+    tree = model.sequences.select(F.col("key").bitwiseAND(shares - 1).cast("int").alias("share"), "key", "n", "value")
+    sums = asked.groupBy("share").cogroup(tree.groupBy("share")).applyInArrow(_complete, f"id {kind}, n_tokens long, n_known long, base double, score double")
     scale = float(np.log10(model.n_tokens + 0.1 * (model.n_distinct + 1)))
     return (
-        joined.groupBy("id")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"), F.sum(rare).alias("base"), F.sum(score).alias("score"))
+        sums.groupBy("id")
+        .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
         .select(F.col("id").alias(id_column), "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")
     )

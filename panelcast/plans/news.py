@@ -11,11 +11,9 @@ from panelcast.operators.bridge import bridge_design, bridge_forecast, regressor
 from panelcast.operators.clean import valid_observations
 from panelcast.operators.linear import fit_ols
 from panelcast.operators.origins import entity_of, origin_of, quarter_after_origin
-from panelcast.operators.targets import target_growth
-from panelcast.plans.backtest import model_rows_at_origins
 from panelcast.plans.calendar import recession_months
-from panelcast.plans.common import AsKnownPanel, Panel
-from panelcast.plans.models import indicator_monthly
+from panelcast.plans.common import Panel
+from panelcast.plans.nowcast import bridge_inputs_at_origins
 from panelcast.session import run_folder
 
 
@@ -38,9 +36,7 @@ def nowcast_news(spark: SparkSession, root: str, quarter: str = "2024-10-01") ->
     q = F.lit(quarter).cast("date")
     folder = run_folder(spark, "nowcast_news")
     origins = spark.range(1).select(F.explode(month_sequence(q, F.add_months(q, 2))).alias("origin"))
-    known = AsKnownPanel(spark, root, rows=model_rows_at_origins(p, origins, f"{folder}/known", None))
-    monthly = indicator_monthly(known, extra=("rule", "ar_lag", "diff_order"))
-    growth = target_growth(known.observations, p.catalog)
+    monthly, growth = bridge_inputs_at_origins(p, origins, folder)
     end = F.add_months(quarter_after_origin(F.col("entity_id")), 2)
     bridge_design(monthly, growth, recession_months(p.events), past_origin=True, end_month=end).write.parquet(f"{folder}/design")
     design = spark.read.parquet(f"{folder}/design")

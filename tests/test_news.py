@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.bridge import BRIDGE_INDICATORS, SPREAD_CODES
 from panelcast.operators.vintage import add_releases, known_at, value_vintages
 from panelcast.plans import news
 from panelcast.plans.common import Panel
+from panelcast.plans.nowcast import bridge_inputs_at_origins
 from tests.conftest import data_dir
 
 SERIES = ["OUTQ", "BLDS", "TRBL", "INPR", "HSTR", "CAPU", "DORD", "UNRT", "SPREAD", "REFIT"]
@@ -50,3 +52,10 @@ def test_stored_vintages_carry_on_with_deliveries(spark):
         assert sorted(map(tuple, add_releases(value_vintages(first), rest).collect()), key=str) == want
     known = known_at(value_vintages(feed), F.lit(t(6))).collect()
     assert {(r.entity_id, r.series_id, r.value) for r in known} == {(1, "A", 1.5), (1, "B", 7.0), (2, "A", 3.0)}
+
+
+def test_only_the_equations_series_are_copied_to_month_ends(spark, tmp_path):
+    origins = spark.createDataFrame([(dt.date(2018, 11, 1),), (dt.date(2018, 12, 1),)], "origin date")
+    monthly, _ = bridge_inputs_at_origins(Panel(spark, data_dir("sf0.001")), origins, f"file://{tmp_path}")
+    assert {r.series_id for r in monthly.select("series_id").distinct().collect()} == {*BRIDGE_INDICATORS, *SPREAD_CODES}
+    assert monthly.groupBy("entity_id", "series_id", "month").count().filter("count > 1").isEmpty()
